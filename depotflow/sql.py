@@ -1,0 +1,15 @@
+"""Access to the reference SQL files shipped beside the query code.
+
+Each ``.sql`` file states, in DuckDB's dialect over the source tables
+registered as views under their names, what one query returns. The test
+suite runs them on DuckDB and compares the results with the Spark plans.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def load_sql(package: str, name: str) -> str:
+    """Text of ``<name>.sql`` inside ``depotflow.<package>``."""
+    return resources.files(f"depotflow.{package}").joinpath(f"{name}.sql").read_text(encoding="utf-8")

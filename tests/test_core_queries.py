@@ -1,0 +1,42 @@
+"""The branch dimension and the defective-stock report against their reference SQL."""
+
+from depotflow.operators.hierarchy import branch_dimension
+from depotflow.params import DEFAULT_DIVISIONS, DEFAULT_REPORT
+from depotflow.plans.defective_stock import StockReport
+from depotflow.plans import report_sql
+from depotflow.sources.tables import Sources
+from depotflow.sql import load_sql
+
+from conftest import assert_same_rows
+
+
+def test_branch_dimension_matches_sql(spark, sf001):
+    s = Sources(spark, sf001)
+    df = branch_dimension(s.territories, s.branches, s.cities, s.branch_regions, DEFAULT_DIVISIONS)
+    assert_same_rows(df, load_sql("plans", "branch_dimension"), sf001)
+
+
+def test_balance_groups_match_sql(spark, sf001):
+    r = StockReport(Sources(spark, sf001), DEFAULT_REPORT)
+    assert_same_rows(r.balances, report_sql.BALANCE_GROUPS_SQL, sf001)
+
+
+def test_latest_documents_match_sql(spark, sf001):
+    r = StockReport(Sources(spark, sf001), DEFAULT_REPORT)
+    assert_same_rows(r.latest(), report_sql.LATEST_DOCUMENT_LINES_SQL, sf001)
+
+
+def test_report_matches_sql(spark, sf001):
+    r = StockReport(Sources(spark, sf001), DEFAULT_REPORT)
+    assert_same_rows(r.report, report_sql.DEFECTIVE_STOCK_REPORT_SQL, sf001)
+
+
+def test_report_matches_sql_on_odd_rows(spark, odd):
+    r = StockReport(Sources(spark, odd), DEFAULT_REPORT)
+    assert_same_rows(r.report, report_sql.DEFECTIVE_STOCK_REPORT_SQL, odd)
+
+
+def test_branch_dimension_matches_sql_on_odd_rows(spark, odd):
+    s = Sources(spark, odd)
+    df = branch_dimension(s.territories, s.branches, s.cities, s.branch_regions, DEFAULT_DIVISIONS)
+    assert_same_rows(df, load_sql("plans", "branch_dimension"), odd)
