@@ -80,6 +80,8 @@ def violations(df: DataFrame, spec: TableSpec) -> DataFrame:
     tiny final merge), then are unpivoted with ``stack``.
     """
     rs = rules(spec)
+    if not rs:
+        return df.sparkSession.createDataFrame([], "column_name string, rule string, limit_chars int, bad_rows bigint")
     aggs = [F.sum(F.when(breach, 1).otherwise(0)).cast("bigint").alias(f"r{i}") for i, (_, _, _, breach) in enumerate(rs)]
     counted = df.agg(*aggs)
     stack_args = ", ".join(
