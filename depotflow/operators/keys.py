@@ -1,23 +1,23 @@
 """Lookup keys of the supplier enrichment: selection, deduplication, counting and batching.
 
-``batch_keys`` splits keys into batches of at most ``size`` without a
-global window. Keys are hashed into lanes sized from the key count; each
-lane is numbered by an ordered window of bounded size. The split depends
-only on the key values, so it is the same on every run whatever the
-partitioning of the input.
+``batch_keys`` numbers the keys 1..n in a fixed order without a global sort
+and without an extra pass: keys are hashed into ``buckets`` buckets and
+ranked inside each bucket by an ordered window; the bucket sizes give each
+bucket's offset by a running sum over at most ``buckets`` rows, which is
+broadcast (its size is bounded by ``buckets``, not by the data). A key's
+batch is ``(offset + rank - 1) // size``, so every batch but the last holds
+exactly ``size`` keys and the split depends only on the key values, the
+same on every run whatever the partitioning of the input.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow.functions.columns import key_to_string
 
-KEYS_PER_LANE = 200_000
-LANE_STRIDE = 1_000_000_000
+BUCKETS = 1024
 
 
 def drop_null_keys(report: DataFrame) -> DataFrame:
@@ -46,20 +46,20 @@ def row_count(keys: DataFrame, batch_size: int = 100) -> DataFrame:
     )
 
 
-def batch_keys(keys: DataFrame, size: int = 100, keys_per_lane: int = KEYS_PER_LANE) -> DataFrame:
-    """Each distinct key with a ``batch_id``; every batch holds 1 to ``size`` keys.
-
-    Runs one small count to size the lanes, so each lane's ordered window
-    holds about ``keys_per_lane`` keys regardless of the total.
-    """
+def batch_keys(keys: DataFrame, size: int = 100, buckets: int = BUCKETS) -> DataFrame:
+    """Each distinct key with a ``batch_id``; every batch holds 1 to ``size`` keys."""
     cols = keys.columns
-    n = keys.count()
-    lanes = max(1, math.ceil(n / keys_per_lane))
-    lane = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(lanes))
-    w = Window.partitionBy("_lane").orderBy(*[F.col(c).asc_nulls_first() for c in cols])
+    order = [F.col(c).asc_nulls_first() for c in cols]
+    ranked = (
+        keys.withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)))
+        .withColumn("_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
+    )
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranked.groupBy("_bucket").agg(F.max("_rank").alias("_n"))
+        .select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    )
     return (
-        keys.withColumn("_lane", lane)
-        .withColumn("_rn", F.row_number().over(w))
-        .select(*cols, (F.col("_lane") * F.lit(LANE_STRIDE)
-                        + F.floor((F.col("_rn") - 1) / F.lit(size))).cast("bigint").alias("batch_id"))
+        ranked.join(F.broadcast(offsets), "_bucket")
+        .select(*cols, F.floor((F.col("_offset") + F.col("_rank") - 1) / F.lit(size)).cast("bigint").alias("batch_id"))
     )

@@ -1,9 +1,16 @@
 """Defective-stock report: balances on hand, intake time, latest op and sog
 documents after intake, serial and days since the last status.
 
-``StockReport`` builds the report as one lazy plan and exposes its
-intermediate relations (balances, latest documents, role join) so each
-can be inspected or reused. Nothing runs until an action is called.
+``StockReport`` builds the report and exposes its intermediate relations
+(balances, latest documents, role join) so each can be inspected or reused.
+
+The role join refers to the balance groups three times (as the report's
+base and, through their items, for each kind of document) and to the
+latest documents twice. With ``materialize=True`` (the default) the groups
+and the latest documents are each computed once and checkpointed to the
+session's checkpoint folder before the role join, instead of being
+recomputed for every reference; both are aggregates, far smaller than the
+register and document tables they come from.
 """
 
 from __future__ import annotations
@@ -16,6 +23,7 @@ from pyspark.sql import functions as F
 from depotflow.functions import columns as C
 from depotflow.operators import defects, stock
 from depotflow.params import ReportParams
+from depotflow.session import materialize
 
 REPORT_COLUMNS = [
     "load_date", "product", "nomenclatureguid", "serialnumber", "code", "doc_op", "date_doc_op", "doc_sog",
@@ -33,10 +41,11 @@ class StockReport:
     while the document lookups, which do not depend on the branch, run once.
     """
 
-    def __init__(self, sources, params: ReportParams, by_branch: bool = False):
+    def __init__(self, sources, params: ReportParams, by_branch: bool = False, materialize: bool = True):
         self.src = sources
         self.params = params
         self.by_branch = by_branch
+        self.materialize = materialize
         as_of = params.as_of if params.as_of is not None else C.local_now()
         self.as_of = as_of
         self.as_of_col = C.ntz_literal(as_of)
@@ -69,11 +78,15 @@ class StockReport:
         return defects.latest_documents(self.src.defect_docs, self.src.defect_lines, items,
                                         [p.op_operation, p.sog_operation])
 
+    def _once(self, df: DataFrame) -> DataFrame:
+        return materialize(df) if self.materialize else df
+
     def roles(self, groups: DataFrame | None = None) -> DataFrame:
         """Groups (default: all balances) with their latest op and sog documents side by side."""
-        groups = self.balances if groups is None else groups
+        groups = self._once(self.balances if groups is None else groups)
         p = self.params
-        return defects.role_join(groups, self.latest(groups), p.op_operation, p.sog_operation)
+        latest = self._once(self.latest(groups))
+        return defects.role_join(groups, latest, p.op_operation, p.sog_operation)
 
     @cached_property
     def report(self) -> DataFrame:

@@ -36,3 +36,14 @@ def staging_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder for one run of ``job``; a repeated ``run_id`` names the same folder (resume)."""
     return f"{staging_root(spark)}/depotflow/{job}/{run_id or uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    The rows are written under the session's checkpoint folder (shared
+    storage on a cluster), so later plans read them instead of recomputing
+    the whole lineage, and the loss of an executor does not lose them.
+    """
+    staging_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -70,25 +70,26 @@ def keys_frame(spark, n):
 @pytest.mark.parametrize("n", [0, 1, 100, 101, 250])
 def test_batches_hold_each_key_once_and_at_most_100(spark, n):
     keys = keys_frame(spark, n)
-    batched = batch_keys(keys, 100, keys_per_lane=120).collect()
+    batched = batch_keys(keys, 100, buckets=7).collect()
     assert Counter((r.nomenclature_guid, r.serial_number) for r in batched) == Counter(
         (r.nomenclature_guid, r.serial_number) for r in keys.collect())
     sizes = Counter(r.batch_id for r in batched)
     assert all(1 <= s <= 100 for s in sizes.values())
+    assert len(sizes) == math.ceil(n / 100)
     assert row_count(keys).first().min_batches == math.ceil(n / 100)
 
 
 def test_batches_do_not_depend_on_partitioning(spark):
     keys = keys_frame(spark, 250)
-    a = {(r.nomenclature_guid, r.serial_number): r.batch_id for r in batch_keys(keys, 100, 120).collect()}
+    a = {(r.nomenclature_guid, r.serial_number): r.batch_id for r in batch_keys(keys, 100, 7).collect()}
     b = {(r.nomenclature_guid, r.serial_number): r.batch_id
-         for r in batch_keys(keys.repartition(7), 100, 120).collect()}
+         for r in batch_keys(keys.repartition(7), 100, 7).collect()}
     assert a == b
 
 
 def test_request_bodies_cover_every_key_once(spark):
     keys = keys_frame(spark, 250)
-    bodies = request_bodies(batch_keys(keys, 100, 120)).collect()
+    bodies = request_bodies(batch_keys(keys, 100, 7)).collect()
     seen = Counter()
     for r in bodies:
         items = json.loads(r.body)["requested_products"]
