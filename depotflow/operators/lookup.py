@@ -49,6 +49,7 @@ CALL_SCHEMA = T.StructType([
     T.StructField("attempts", T.IntegerType()),
     T.StructField("error", T.StringType()),
     T.StructField("body", T.StringType()),
+    T.StructField("request", T.StringType()),
 ])
 
 
@@ -130,7 +131,7 @@ def call_batches(transport, interval_s: float, lanes: int, timeout_s: float, max
                         time.sleep(backoff_s * attempts)
                 if status == 204:
                     text = "[]"
-                out.append((int(batch_id), int(n_keys), status, attempts, error, text))
+                out.append((int(batch_id), int(n_keys), status, attempts, error, text, body))
             yield pd.DataFrame(out, columns=[f.name for f in CALL_SCHEMA.fields])
 
     return run
@@ -163,12 +164,8 @@ def batched_lookup(spark: SparkSession, keys: DataFrame, transport, staging_path
         batched = batch_keys(keys, batch_size)
         bodies = request_bodies(batched).join(
             batched.groupBy("batch_id").agg(F.count(F.lit(1)).cast("int").alias("n_keys")), "batch_id")
-        bodies = bodies.withColumn("_lane", F.pmod(F.xxhash64("batch_id"), F.lit(lanes)).cast("int"))
-        sent = (
-            bodies.repartition(lanes, "_lane").sortWithinPartitions("batch_id")
-            .mapInPandas(call_batches(transport, interval_s, lanes, timeout_s, max_attempts, backoff_s), CALL_SCHEMA)
-        )
-        sent.write.mode("overwrite").parquet(staging_path)
+        _send(bodies, transport, interval_s, lanes, timeout_s, max_attempts, backoff_s).write.mode(
+            "overwrite").parquet(staging_path)
     calls = spark.read.schema(CALL_SCHEMA).parquet(staging_path)
     result = LookupResult(calls, answers(calls, keep=("batch_id",)).select("nomenclature_id", "sn", "supplier_id"))
     if on_error == "raise":
@@ -178,6 +175,39 @@ def batched_lookup(spark: SparkSession, keys: DataFrame, transport, staging_path
     return result
 
 
+def _send(bodies: DataFrame, transport, interval_s: float, lanes: int, timeout_s: float, max_attempts: int,
+          backoff_s: float) -> DataFrame:
+    lane = F.pmod(F.xxhash64("batch_id"), F.lit(lanes)).cast("int")
+    return (
+        bodies.withColumn("_lane", lane).repartition(lanes, "_lane").sortWithinPartitions("batch_id")
+        .mapInPandas(call_batches(transport, interval_s, lanes, timeout_s, max_attempts, backoff_s), CALL_SCHEMA)
+    )
+
+
+def retry_failed_batches(spark: SparkSession, result: LookupResult, transport, staging_path: str,
+                         max_rounds: int = 3, interval_s: float = 6.0, lanes: int = 1, timeout_s: float = 30.0,
+                         max_attempts: int = 1, backoff_s: float = 0.0) -> LookupResult:
+    """Send the failed batches of ``result`` again, round by round, until all are answered or the budget ends.
+
+    Each round's replies are stored under ``staging_path/round=<n>`` and
+    replace the earlier reply of the same batch; a resumed run reuses the
+    stored rounds. Batches still failing after ``max_rounds`` stay reported
+    by ``failed_batches()``.
+    """
+    calls = result.calls
+    for n in range(1, max_rounds + 1):
+        path = f"{staging_path}/round={n}"
+        if not _complete(spark, path):
+            failed = LookupResult(calls, result.answers).failed_batches()
+            if failed.isEmpty():
+                break
+            _send(failed.select("batch_id", "n_keys", F.col("request").alias("body")), transport, interval_s, lanes,
+                  timeout_s, max_attempts, backoff_s).write.mode("overwrite").parquet(path)
+        again = spark.read.schema(CALL_SCHEMA).parquet(path)
+        calls = calls.join(again.select("batch_id"), "batch_id", "left_anti").unionByName(again)
+    return LookupResult(calls, answers(calls, keep=("batch_id",)).select("nomenclature_id", "sn", "supplier_id"))
+
+
 def _complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a committed Spark write (its ``_SUCCESS`` marker)."""
     return committed(spark, path)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.functions import columns as C
+from depotflow.functions.messages import request_bodies
 from depotflow.operators import defects, keys, stock
 from depotflow.params import DEFAULT_REPORT, LOOKUP_BATCH_SIZE, ReportParams
 from depotflow.plans.defective_stock import StockReport
@@ -135,7 +136,6 @@ def lookup_batches(spark: SparkSession, data_dir: str, params: ReportParams = DE
 
 def lookup_request_bodies(spark: SparkSession, data_dir: str, params: ReportParams = DEFAULT_REPORT) -> DataFrame:
     """One JSON request body per lookup batch."""
-    from depotflow.functions.messages import request_bodies
     return request_bodies(lookup_batches(spark, data_dir, params))
 
 
@@ -165,3 +165,16 @@ def distinct_serial_estimate(spark: SparkSession, data_dir: str, relative_sd: fl
     lines = Sources(spark, data_dir).defect_lines
     return lines.where(F.col("serial").isNotNull()).agg(
         F.approx_count_distinct(F.lower("serial"), relative_sd).cast("double").alias("n_estimate"))
+
+
+def defective_stock_by_period(spark: SparkSession, data_dir: str, params: ReportParams = DEFAULT_REPORT) -> DataFrame:
+    """Register totals of the defective status per period and branch: amount, quantity and row count.
+
+    Tracks defective stock month over month (the current-balance period
+    included); one partial-then-final aggregate over the register.
+    """
+    reg = Sources(spark, data_dir).stock_register.where(F.col("status_id") == F.lit(params.status_id))
+    return reg.groupBy("period", "branch_id").agg(
+        F.sum("amount").cast(stock.AMOUNT).alias("amount"),
+        F.sum("quantity").cast(stock.QUANTITY).alias("quantity"),
+        F.count(F.lit(1)).alias("rows"))
