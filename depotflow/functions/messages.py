@@ -16,11 +16,16 @@ ANSWER_SCHEMA = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f
 
 
 def request_bodies(batched: DataFrame, guid_col: str = "nomenclature_guid", serial_col: str = "serial_number") -> DataFrame:
-    """One JSON request body per ``batch_id``; keys sorted by product then serial, nulls written as null."""
+    """One JSON request body per ``batch_id``; keys sorted by product then serial, nulls written as null.
+
+    A batch holds at most the batch size of keys, so each collected list is bounded.
+    ``n_keys`` counts the keys of the batch.
+    """
     item = F.struct(F.col(guid_col).alias("nomenclatureGuid"), F.col(serial_col).alias("serialNumber"))
     return batched.groupBy("batch_id").agg(
         F.to_json(F.struct(F.sort_array(F.collect_list(item)).alias("requested_products")),
-                  {"ignoreNullFields": "false"}).alias("body")
+                  {"ignoreNullFields": "false"}).alias("body"),
+        F.count(F.lit(1)).cast("int").alias("n_keys"),
     )
 
 

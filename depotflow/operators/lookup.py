@@ -162,9 +162,7 @@ def batched_lookup(spark: SparkSession, keys: DataFrame, transport, staging_path
     """
     if not _complete(spark, staging_path):
         batched = batch_keys(keys, batch_size)
-        bodies = request_bodies(batched).join(
-            batched.groupBy("batch_id").agg(F.count(F.lit(1)).cast("int").alias("n_keys")), "batch_id")
-        _send(bodies, transport, interval_s, lanes, timeout_s, max_attempts, backoff_s).write.mode(
+        _send(request_bodies(batched), transport, interval_s, lanes, timeout_s, max_attempts, backoff_s).write.mode(
             "overwrite").parquet(staging_path)
     calls = spark.read.schema(CALL_SCHEMA).parquet(staging_path)
     result = LookupResult(calls, answers(calls, keep=("batch_id",)).select("nomenclature_id", "sn", "supplier_id"))

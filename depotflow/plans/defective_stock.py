@@ -70,10 +70,16 @@ class StockReport:
     def positive(self) -> DataFrame:
         return stock.positive_balances(self.balances)
 
-    def latest(self, groups: DataFrame | None = None) -> DataFrame:
-        """Latest op and sog document lines for the items of ``groups`` (default: all balance groups)."""
+    def latest(self, groups: DataFrame | None = None, materialize_items: bool = True) -> DataFrame:
+        """Latest op and sog document lines for the items of ``groups`` (default: all balance groups).
+
+        The item set is used twice (to restrict the lines and to test the
+        intake time); it is materialised unless ``groups`` already is.
+        """
         groups = self.balances if groups is None else groups
         items = groups.select("item_key", "intake_ts").where(F.col("item_key").isNotNull()).distinct()
+        if materialize_items:
+            items = self._once(items)
         p = self.params
         return defects.latest_documents(self.src.defect_docs, self.src.defect_lines, items,
                                         [p.op_operation, p.sog_operation])
@@ -85,7 +91,7 @@ class StockReport:
         """Groups (default: all balances) with their latest op and sog documents side by side."""
         groups = self._once(self.balances if groups is None else groups)
         p = self.params
-        latest = self._once(self.latest(groups))
+        latest = self._once(self.latest(groups, materialize_items=False))
         return defects.role_join(groups, latest, p.op_operation, p.sog_operation)
 
     @cached_property

@@ -136,7 +136,7 @@ def lookup_batches(spark: SparkSession, data_dir: str, params: ReportParams = DE
 
 def lookup_request_bodies(spark: SparkSession, data_dir: str, params: ReportParams = DEFAULT_REPORT) -> DataFrame:
     """One JSON request body per lookup batch."""
-    return request_bodies(lookup_batches(spark, data_dir, params))
+    return request_bodies(lookup_batches(spark, data_dir, params)).select("batch_id", "body")
 
 
 def defect_document_labels(spark: SparkSession, data_dir: str) -> DataFrame:
