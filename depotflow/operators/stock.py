@@ -21,8 +21,6 @@ from depotflow.functions.columns import ntz_literal
 AMOUNT = T.DecimalType(38, 2)
 QUANTITY = T.DecimalType(38, 3)
 
-GROUP_KEYS = ["product", "nomenclatureguid", "code", "item_key", "storehouse"]
-
 
 def current_stock(register: DataFrame, period, branch_id: str | None, status_id: str) -> DataFrame:
     """Register rows of one period, branch and status (exact text match).
@@ -73,16 +71,19 @@ def item_intake(intake_lines: DataFrame, intake_docs: DataFrame, intake_operatio
                 items: DataFrame | None = None) -> DataFrame:
     """Per item: number of intake lines of any operation and latest intake time.
 
-    ``items`` (one ``item_key`` column) restricts the scan to items of
-    interest before the header join.
+    ``items`` (one ``item_key`` column) restricts the lines to items of
+    interest first. Lines are counted per (item, document) before the
+    header join, so repeated lines and a hot item collapse map-side and the
+    join and the final grouping carry one row per item and document.
     """
     lines = intake_lines.select("doc_id", "item_key")
     if items is not None:
         lines = lines.join(items, "item_key", "left_semi")
+    per_doc = lines.groupBy("item_key", "doc_id").agg(F.count(F.lit(1)).alias("_lines"))
     return (
-        intake_line_times(lines, intake_docs, intake_operation)
+        intake_line_times(per_doc, intake_docs, intake_operation)
         .groupBy("item_key")
-        .agg(F.count(F.lit(1)).alias("n_lines"), F.max("intake_ts").alias("intake_ts"))
+        .agg(F.sum("_lines").alias("n_lines"), F.max("intake_ts").alias("intake_ts"))
     )
 
 
