@@ -178,3 +178,14 @@ def defective_stock_by_period(spark: SparkSession, data_dir: str, params: Report
         F.sum("amount").cast(stock.AMOUNT).alias("amount"),
         F.sum("quantity").cast(stock.QUANTITY).alias("quantity"),
         F.count(F.lit(1)).alias("rows"))
+
+
+def defect_document_ages_now(spark: SparkSession, data_dir: str, zone: str = "Europe/Moscow") -> DataFrame:
+    """Each defect document's age in days at the current wall-clock time of ``zone``.
+
+    The clock is read once on the Spark driver and used as one literal for
+    every row, so the whole run sees the same ``load_date``.
+    """
+    now = C.local_now(zone)
+    return Sources(spark, data_dir).defect_docs.select(
+        "doc_id", C.ntz_literal(now).alias("load_date"), C.days_since("doc_ts", now).alias("days"))

@@ -88,3 +88,11 @@ def test_run_clock_is_local_wall_time():
     now = local_now("Europe/Moscow")
     ref = dt.datetime.now(ZoneInfo("Europe/Moscow")).replace(tzinfo=None)
     assert abs((ref - now).total_seconds()) < 5 and now.tzinfo is None
+
+
+def test_ages_now_use_one_clock(spark, sf0001):
+    from depotflow.plans.report_queries import defect_document_ages_now
+    rows = defect_document_ages_now(spark, sf0001).collect()
+    assert len({r.load_date for r in rows}) == 1
+    ref = dt.datetime.now(ZoneInfo("Europe/Moscow")).replace(tzinfo=None)
+    assert abs((rows[0].load_date - ref).total_seconds()) < 60
