@@ -96,17 +96,25 @@ def latest_intake(intake_lines: DataFrame, intake_docs: DataFrame, intake_operat
     )
 
 
+PER_INTAKE_LINE = "per_intake_line"
+ONCE = "once"
+
+
 def balance_sum(stock: DataFrame, products: DataFrame, storehouses: DataFrame,
                 intake_lines: DataFrame, intake_docs: DataFrame, intake_operation: str,
-                extra_keys: tuple[str, ...] = ()) -> DataFrame:
+                extra_keys: tuple[str, ...] = (), amounts: str = PER_INTAKE_LINE) -> DataFrame:
     """Balances by product name, product id, code, item and storehouse name.
 
-    ``stock`` is the filtered register. Each register row counts once per
-    intake line of its item (once when there is none); ``intake_ts`` is the
+    ``stock`` is the filtered register. With ``amounts="per_intake_line"``
+    (the warehouse's established figures) each register row counts once per
+    intake line of its item, and once when there is none; ``amounts="once"``
+    counts every register row once, the plain balance. ``intake_ts`` is the
     item's latest intake time. Storehouses sharing a name merge; null is a
-    group value of its own. ``extra_keys`` (e.g. ``branch_id``) are kept
-    as leading group columns.
+    group value of its own. ``extra_keys`` (e.g. ``branch_id``) are kept as
+    leading group columns.
     """
+    if amounts not in (PER_INTAKE_LINE, ONCE):
+        raise ValueError(f"amounts must be {PER_INTAKE_LINE!r} or {ONCE!r}")
     keys = list(extra_keys)
     partial = stock.groupBy(*keys, "product_id", "item_key", "storehouse_id").agg(
         F.sum("amount").alias("_amount"), F.sum("quantity").alias("_quantity"))
@@ -114,7 +122,8 @@ def balance_sum(stock: DataFrame, products: DataFrame, storehouses: DataFrame,
     intake = item_intake(intake_lines, intake_docs, intake_operation, items)
     p = products.select(F.col("product_id").alias("_pid"), F.col("name").alias("product"), F.col("code"))
     s = storehouses.select(F.col("storehouse_id").alias("_sid"), F.col("name").alias("storehouse"))
-    mult = F.coalesce(F.col("n_lines"), F.lit(1)).cast(T.DecimalType(20, 0))
+    lines = F.col("n_lines") if amounts == PER_INTAKE_LINE else F.lit(1)
+    mult = F.coalesce(lines, F.lit(1)).cast(T.DecimalType(20, 0))
     joined = (
         partial.join(intake, "item_key", "left")
         .join(p, partial["product_id"] == p["_pid"], "left")

@@ -39,13 +39,17 @@ class StockReport:
     ``by_branch=True`` the report covers every branch at once and carries
     ``branch_id`` as its first column; branches are computed independently
     while the document lookups, which do not depend on the branch, run once.
+    ``amounts`` chooses how balances count intake lines (see
+    ``operators.stock.balance_sum``).
     """
 
-    def __init__(self, sources, params: ReportParams, by_branch: bool = False, materialize: bool = True):
+    def __init__(self, sources, params: ReportParams, by_branch: bool = False, materialize: bool = True,
+                 amounts: str = stock.PER_INTAKE_LINE):
         self.src = sources
         self.params = params
         self.by_branch = by_branch
         self.materialize = materialize
+        self.amounts = amounts
         as_of = params.as_of if params.as_of is not None else C.local_now()
         self.as_of = as_of
         self.as_of_col = C.ntz_literal(as_of)
@@ -64,7 +68,7 @@ class StockReport:
     def balances(self) -> DataFrame:
         """All balance groups, positive or not."""
         return stock.balance_sum(self.stock, self.src.products, self.src.storehouses, self.src.intake_lines,
-                                 self.src.intake_docs, self.params.intake_operation, self._keys)
+                                 self.src.intake_docs, self.params.intake_operation, self._keys, self.amounts)
 
     @cached_property
     def positive(self) -> DataFrame:

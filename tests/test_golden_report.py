@@ -25,7 +25,7 @@ def ts(s):
 
 
 @pytest.fixture(scope="module")
-def report(spark):
+def sources(spark):
     reg = []
     for item in "ABCDEFH":
         reg.append((PERIOD, "b1", "s1", f"p{item}", item, "w1", Decimal("100.00"), Decimal("1.000")))
@@ -71,11 +71,24 @@ def report(spark):
         products=spark.createDataFrame(products, SCHEMAS["products"]),
         storehouses=spark.createDataFrame(storehouses, SCHEMAS["storehouses"]),
     )
-    rows = StockReport(src, PARAMS).report.collect()
-    by_item = {}
+    return src
+
+
+def by_item(rows):
+    out = {}
     for r in rows:
-        by_item.setdefault(r.product[-1], []).append(r)
-    return by_item
+        out.setdefault(r.product[-1], []).append(r)
+    return out
+
+
+@pytest.fixture(scope="module")
+def report(sources):
+    return by_item(StockReport(sources, PARAMS).report.collect())
+
+
+def test_amounts_once_counts_each_register_row_once(sources):
+    once = by_item(StockReport(sources, PARAMS, amounts="once").report.collect())
+    assert once["B"][0].sum_with_out_vat == Decimal("100.00") and once["A"][0].sum_with_out_vat == Decimal("100.00")
 
 
 def test_op_serial_wins_and_sog_sets_age(report):
