@@ -39,11 +39,14 @@ def run_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
 
 
 def materialize(df):
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+    """Compute ``df`` once, write it under the session's checkpoint folder and read it back.
 
-    The rows are written under the session's checkpoint folder (shared
-    storage on a cluster), so later plans read them instead of recomputing
-    the whole lineage, and the loss of an executor does not lose them.
+    Later plans read the written rows instead of recomputing the lineage, and
+    the rows live on the cluster's shared storage, so the loss of an executor
+    does not lose them. One job computes and writes (a reliable RDD
+    checkpoint would compute its input a second time to write it).
     """
-    staging_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{staging_root(spark)}/depotflow/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
