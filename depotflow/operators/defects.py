@@ -53,19 +53,26 @@ def documents_after_intake(defect_docs: DataFrame, defect_lines: DataFrame, bala
 
 
 def latest_documents(defect_docs: DataFrame, defect_lines: DataFrame, items: DataFrame,
-                     operations: Sequence[str]) -> DataFrame:
+                     operations: Sequence[str], materialize=None) -> DataFrame:
     """Lines at the latest qualifying document time per (item, operation), ties kept.
 
     ``items`` holds ``item_key, intake_ts`` with one row per item. A
     qualifying document is posted, of one of ``operations`` and strictly
     after the item's intake. Every line of that item in a document of that
     operation at that time is returned, whether or not it is posted.
+
+    The lines of the items paired with their headers feed both the maximum
+    and the fetch of the winning lines; ``materialize`` (e.g.
+    ``session.materialize``) computes that pairing once, so the line table
+    is scanned and joined once instead of twice.
     """
     docs = defect_docs.where(F.col("operation").isin(list(operations))).select(
         F.col("doc_id").alias("_hid"), "number", "doc_ts", "operation", "posted")
     lines = defect_lines.select("doc_id", "item_key", "batch_id", "serial").join(
         items.select("item_key"), "item_key", "left_semi")
     paired = lines.join(docs, lines["doc_id"] == docs["_hid"], "inner").drop("_hid")
+    if materialize is not None:
+        paired = materialize(paired)
     newest = (
         paired.where(F.col("posted"))
         .groupBy("item_key", "operation").agg(F.max("doc_ts").alias("_latest"))

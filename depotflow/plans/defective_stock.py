@@ -86,7 +86,8 @@ class StockReport:
             items = self._once(items)
         p = self.params
         return defects.latest_documents(self.src.defect_docs, self.src.defect_lines, items,
-                                        [p.op_operation, p.sog_operation])
+                                        [p.op_operation, p.sog_operation],
+                                        materialize=materialize if self.materialize else None)
 
     def _once(self, df: DataFrame) -> DataFrame:
         return materialize(df) if self.materialize else df
