@@ -3,10 +3,13 @@
 Keys are split into batches (``keys.batch_keys``), one JSON body is built per
 batch (``messages.request_bodies``), and the bodies are spread over
 ``lanes`` tasks. Each lane sends its batches one at a time through a
-*transport*: a picklable callable ``body -> (status, text)``. After every
-call a lane waits ``lanes * interval_s`` seconds, so the service never sees
-more than one call per ``interval_s`` on average; lane ``i`` first waits
-``i * interval_s`` so the lanes interleave.
+*transport*: a picklable callable ``body -> (status, text)``.
+
+Calls are paced on a global schedule fixed once on the Spark driver: lane
+``i`` may start calls only at ``t0 + (m * lanes + i) * interval_s`` for whole
+``m``. The lanes use disjoint slots, so two calls anywhere in the cluster
+start at least ``interval_s`` apart (given synchronised clocks), whatever
+the number of lanes; a lane that falls behind skips to its next free slot.
 
 Spark may run a task again (executor loss, a second action). The replies
 are therefore written once to the run's staging folder and read back; later
@@ -103,32 +106,49 @@ def _retryable(status: int | None) -> bool:
     return status is None or status == 429 or status >= 500
 
 
+class _Pacer:
+    """Waits for lane ``lane``'s next free slot on the global schedule starting at ``t0``."""
+
+    def __init__(self, t0: float, interval_s: float, lanes: int, lane: int):
+        self.t0, self.step, self.offset, self.m = t0, interval_s * lanes, interval_s * lane, 0
+
+    def wait(self) -> None:
+        if self.step <= 0:
+            return
+        now = time.time()
+        behind = (now - self.t0 - self.offset) / self.step
+        self.m = max(self.m, int(behind) + (1 if behind > int(behind) else 0))
+        slot = self.t0 + self.offset + self.m * self.step
+        if slot > now:
+            time.sleep(slot - now)
+        self.m += 1
+
+
 def call_batches(transport, interval_s: float, lanes: int, timeout_s: float, max_attempts: int,
-                 backoff_s: float):
+                 backoff_s: float, t0: float | None = None):
     """``mapInPandas`` function that sends each row's body and records the outcome."""
+    start = time.time() if t0 is None else t0
 
     def run(frames):
-        first = True
+        pacer = None
         for pdf in frames:
             out = []
             for batch_id, n_keys, lane, body in zip(pdf["batch_id"], pdf["n_keys"], pdf["_lane"], pdf["body"]):
-                if first and interval_s > 0:
-                    time.sleep(float(lane) * interval_s)
-                first = False
+                if pacer is None:
+                    pacer = _Pacer(start, interval_s, lanes, int(lane))
                 status, text, error, attempts = None, None, None, 0
                 while attempts < max_attempts:
                     attempts += 1
+                    if attempts > 1 and backoff_s > 0:
+                        time.sleep(backoff_s * (attempts - 1))
+                    pacer.wait()
                     try:
                         status, text = transport(body, timeout_s)
                         error = None
                     except Exception as e:
                         status, text, error = None, None, f"{type(e).__name__}: {e}"
-                    if interval_s > 0:
-                        time.sleep(interval_s * lanes)
                     if not _retryable(status):
                         break
-                    if attempts < max_attempts and backoff_s > 0:
-                        time.sleep(backoff_s * attempts)
                 if status == 204:
                     text = "[]"
                 out.append((int(batch_id), int(n_keys), status, attempts, error, text, body))
@@ -176,9 +196,10 @@ def batched_lookup(spark: SparkSession, keys: DataFrame, transport, staging_path
 def _send(bodies: DataFrame, transport, interval_s: float, lanes: int, timeout_s: float, max_attempts: int,
           backoff_s: float) -> DataFrame:
     lane = F.pmod(F.xxhash64("batch_id"), F.lit(lanes)).cast("int")
+    t0 = time.time()
     return (
         bodies.withColumn("_lane", lane).repartition(lanes, "_lane").sortWithinPartitions("batch_id")
-        .mapInPandas(call_batches(transport, interval_s, lanes, timeout_s, max_attempts, backoff_s), CALL_SCHEMA)
+        .mapInPandas(call_batches(transport, interval_s, lanes, timeout_s, max_attempts, backoff_s, t0), CALL_SCHEMA)
     )
 
 

@@ -57,10 +57,34 @@ def test_client_error_is_not_retried():
     assert out.loc[0, "http_status"] == 400 and out.loc[0, "attempts"] == 1
 
 
+class Recording:
+    """A service recording the start time of every call."""
+
+    def __init__(self):
+        self.starts = []
+
+    def __call__(self, body, timeout_s=None):
+        self.starts.append(time.time())
+        return 200, "[]"
+
+
 def test_calls_are_paced_by_the_interval():
-    start = time.perf_counter()
-    run(Scripted([(200, "[]")]), n=3, interval_s=0.05)
-    assert time.perf_counter() - start >= 0.15
+    service = Recording()
+    run(service, n=4, interval_s=0.05)
+    gaps = [b - a for a, b in zip(service.starts, service.starts[1:])]
+    assert len(gaps) == 3 and min(gaps) >= 0.045
+
+
+def test_lanes_share_one_global_schedule():
+    service = Recording()
+    t0 = time.time()
+    frames = [pd.DataFrame({"batch_id": [2 * k + lane for k in range(3)], "n_keys": [1] * 3, "_lane": [lane] * 3,
+                            "body": ["{}"] * 3}) for lane in (0, 1)]
+    for f in frames:
+        list(call_batches(service, 0.05, 2, 1.0, 1, 0.0, t0)(iter([f])))
+    starts = sorted(service.starts)
+    gaps = [b - a for a, b in zip(starts, starts[1:])]
+    assert min(gaps) >= 0.045
 
 
 def test_request_body_is_kept_for_retries():
