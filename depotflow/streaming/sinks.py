@@ -11,16 +11,24 @@ Two ways of reading the log back:
   parsed replies);
 * ``read_latest``: per key, the rows of the latest batch that emitted that
   key (running aggregates and per-key state that is re-emitted whole).
+
+``compact`` folds the log up to its newest committed batch into one
+snapshot under ``<root>/_compacted/upto=<n>``; readers then take that
+snapshot plus only the batches after ``n`` (pruned by the batch column), so
+reading a long-running view no longer reads every batch ever written. The
+batch folders themselves are kept: retention is the owner's decision.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from depotflow.sources import files
+
 BATCH = "epoch"
 
 
@@ -33,9 +41,45 @@ def batch_log(root: str):
     return write
 
 
+COMPACTED = "_compacted"
+
+
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
+
+
+def _numbered(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers ``n`` of the committed sub-folders ``<prefix>=<n>`` of ``folder``."""
+    found = []
+    for name in files.list_names(spark, folder):
+        head, _, tail = name.partition("=")
+        if head == prefix and tail.isdigit() and files.committed(spark, f"{folder}/{name}"):
+            found.append(int(tail))
+    return sorted(found)
+
+
+def _snapshot(spark: SparkSession, root: str) -> int | None:
+    """Last batch folded into the newest committed compaction of ``root``, if any."""
+    done = _numbered(spark, f"{root}/{COMPACTED}", "upto")
+    return done[-1] if done else None
+
+
 def _read(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
-    return spark.read.schema(full).option("basePath", root).parquet(f"{root}/{BATCH}=*")
+    full = _with_batch(schema)
+    batches = spark.read.schema(full).option("basePath", root).parquet(f"{root}/{BATCH}=*")
+    upto = _snapshot(spark, root)
+    if upto is None:
+        return batches
+    snapshot = spark.read.schema(full).parquet(f"{root}/{COMPACTED}/upto={upto}")
+    return snapshot.unionByName(batches.where(F.col(BATCH) > F.lit(upto)))
+
+
+def _latest_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of the latest batch per key, by a grouped maximum joined back (null keys form one group)."""
+    renamed = [f"_k{i}" for i in range(len(keys))]
+    last = df.groupBy(*keys).agg(F.max(BATCH).alias("_last")).toDF(*renamed, "_last")
+    cond = [df[k].eqNullSafe(last[r]) for k, r in zip(keys, renamed)] + [df[BATCH] == last["_last"]]
+    return df.join(last, cond, "inner").select(*df.columns)
 
 
 def read_appended(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
@@ -45,10 +89,30 @@ def read_appended(spark: SparkSession, root: str, schema: T.StructType) -> DataF
 
 def read_latest(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
     """For each key, the rows of the latest micro-batch that emitted it (null keys form one group)."""
-    df = _read(spark, root, schema)
-    w = Window.partitionBy(*keys)
-    return (df.withColumn("_last", F.max(BATCH).over(w)).where(F.col(BATCH) == F.col("_last"))
-            .select(*schema.names))
+    return _latest_rows(_read(spark, root, schema), keys).select(*schema.names)
+
+
+def compact(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str] | None = None) -> int | None:
+    """Fold the log at ``root`` up to its newest committed batch into one snapshot; return that batch.
+
+    With ``keys`` only the latest rows per key are kept (for logs read with
+    ``read_latest``); without, every row is (for ``read_appended``). Rows
+    keep their batch number, so later batches still override them. A
+    compaction stopped halfway leaves no ``_SUCCESS`` marker and is ignored
+    by readers; rerunning it rewrites the same folder. Returns ``None`` when
+    the log has no committed batch.
+    """
+    written = _numbered(spark, root, BATCH)
+    if not written:
+        return None
+    upto = written[-1]
+    if _snapshot(spark, root) == upto:
+        return upto
+    rows = _read(spark, root, schema).where(F.col(BATCH) <= F.lit(upto))
+    if keys is not None:
+        rows = _latest_rows(rows, keys)
+    rows.write.mode("overwrite").parquet(f"{root}/{COMPACTED}/upto={upto}")
+    return upto
 
 
 def run_to_end(query) -> None:

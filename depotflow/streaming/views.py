@@ -13,7 +13,9 @@ checkpoint folder and writes through ``sinks.batch_log``, so a stopped
 query restarted on the same folders neither loses nor doubles rows.
 Queries run with ``availableNow``: they process what has arrived and stop,
 which is how a scheduled incremental job runs; a continuously running
-deployment uses a processing-time trigger instead.
+deployment uses a processing-time trigger instead. The ``compact_*``
+functions fold a view's batches into one snapshot so that reads stay cheap
+as batches accumulate.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ from depotflow.functions.messages import answers, reply_failures
 from depotflow.operators import stock
 from depotflow.params import ReportParams
 from depotflow.sources.tables import SCHEMAS
-from depotflow.streaming.sinks import batch_log, read_appended, read_latest, run_to_end
+from depotflow.streaming.sinks import batch_log, compact, read_appended, read_latest, run_to_end
 
 # Python workers may not have this package installed: ship this module's
 # state function with the task instead of importing it there.
@@ -47,6 +49,8 @@ BALANCE_SCHEMA = T.StructType([
     T.StructField("storehouse", T.StringType()), T.StructField("amount", stock.AMOUNT),
     T.StructField("quantity", stock.QUANTITY), T.StructField("intake_ts", T.TimestampNTZType()),
 ])
+INTAKE_TIME_KEYS = ["item_key"]
+BALANCE_KEYS = ["product", "nomenclatureguid", "code", "item_key", "storehouse"]
 ANSWER_SCHEMA = T.StructType([
     T.StructField("reply_id", T.LongType()), T.StructField("nomenclature_id", T.StringType()),
     T.StructField("sn", T.StringType()), T.StructField("supplier_id", T.StringType()),
@@ -88,7 +92,12 @@ def run_intake_times(spark: SparkSession, lines_path: str, intake_docs: DataFram
 
 
 def read_intake_times(spark: SparkSession, out_root: str) -> DataFrame:
-    return read_latest(spark, out_root, INTAKE_TIME_SCHEMA, ["item_key"])
+    return read_latest(spark, out_root, INTAKE_TIME_SCHEMA, INTAKE_TIME_KEYS)
+
+
+def compact_intake_times(spark: SparkSession, out_root: str) -> int | None:
+    """Fold the intake-time view's batches into one snapshot (see ``sinks.compact``)."""
+    return compact(spark, out_root, INTAKE_TIME_SCHEMA, INTAKE_TIME_KEYS)
 
 
 # ---- current defective balances ---------------------------------------------------------------
@@ -120,8 +129,12 @@ def run_stock_balances(spark: SparkSession, register_path: str, sources, params:
 
 
 def read_stock_balances(spark: SparkSession, out_root: str) -> DataFrame:
-    return read_latest(spark, out_root, BALANCE_SCHEMA, ["product", "nomenclatureguid", "code", "item_key",
-                                                         "storehouse"])
+    return read_latest(spark, out_root, BALANCE_SCHEMA, BALANCE_KEYS)
+
+
+def compact_stock_balances(spark: SparkSession, out_root: str) -> int | None:
+    """Fold the balances view's batches into one snapshot (see ``sinks.compact``)."""
+    return compact(spark, out_root, BALANCE_SCHEMA, BALANCE_KEYS)
 
 
 # ---- supplier replies -------------------------------------------------------------------------
@@ -148,12 +161,19 @@ def read_reply_failures(spark: SparkSession, failures_root: str) -> DataFrame:
     return read_appended(spark, failures_root, FAILURE_SCHEMA)
 
 
+def compact_reply_tables(spark: SparkSession, answers_root: str, failures_root: str) -> None:
+    """Fold the answers and failures tables' batches into one snapshot each (see ``sinks.compact``)."""
+    compact(spark, answers_root, ANSWER_SCHEMA)
+    compact(spark, failures_root, FAILURE_SCHEMA)
+
+
 # ---- latest defect documents ------------------------------------------------------------------
 
 _STATE_SCHEMA = "latest_ts timestamp_ntz, candidates string"
 _CANDIDATE_COLS = ["doc_id", "number", "doc_ts", "posted", "batch_id", "serial"]
 _EMIT_SCHEMA = ("item_key string, operation string, doc_id string, number string, doc_ts timestamp_ntz, "
                 "batch_id string, serial string")
+_EMIT_KEYS = ["item_key", "operation"]
 
 
 def _latest_state(key, frames, state):
@@ -216,12 +236,16 @@ def run_latest_defect_documents(spark: SparkSession, docs_path: str, lines_path:
 
 
 def read_latest_defect_documents(spark: SparkSession, out_root: str) -> DataFrame:
-    schema = T.StructType.fromDDL(_EMIT_SCHEMA)
-    rows = read_latest(spark, out_root, schema, ["item_key", "operation"])
+    rows = read_latest(spark, out_root, T.StructType.fromDDL(_EMIT_SCHEMA), _EMIT_KEYS)
     return rows.select("doc_id", document_label("number", "doc_ts").alias("doc_label"), "operation", "doc_ts",
                        "batch_id", "item_key", "serial")
 
 
+def compact_latest_defect_documents(spark: SparkSession, out_root: str) -> int | None:
+    """Fold the latest-documents view's batches into one snapshot (see ``sinks.compact``)."""
+    return compact(spark, out_root, T.StructType.fromDDL(_EMIT_SCHEMA), _EMIT_KEYS)
+
+
 def balance_items(sources, params: ReportParams) -> DataFrame:
     """Static ``item_key, intake_ts`` of every balance item, the input of the latest-documents view."""
     current = stock.current_stock(sources.stock_register, params.period, params.branch_id, params.status_id)

@@ -103,3 +103,58 @@ def test_balances_stream_matches_batch(spark, scratch_dir):
     assert got == want
 
 
+
+
+def test_compaction_keeps_what_readers_see(spark, scratch_dir):
+    from pyspark.sql import types as T
+    from depotflow.streaming.sinks import batch_log, compact, read_appended, read_latest
+    schema = T.StructType.fromDDL("k string, v int")
+    root = os.path.join(scratch_dir, "log")
+    write = batch_log(root)
+
+    def df(*rows):
+        return spark.createDataFrame(list(rows), schema)
+
+    def latest():
+        return Counter(tuple(r) for r in read_latest(spark, root, schema, ["k"]).collect())
+
+    # A key re-emitted by a later batch, a null key, and ties inside one batch.
+    write(df(("a", 1), (None, 1), ("b", 1), ("b", 2)), 0)
+    write(df(("a", 2), (None, 2)), 1)
+    before = latest()
+    assert before == Counter([("a", 2), (None, 2), ("b", 1), ("b", 2)])
+    assert compact(spark, root, schema, ["k"]) == 1
+    assert compact(spark, root, schema, ["k"]) == 1
+    assert latest() == before
+    write(df(("b", 3)), 2)
+    write(df(("c", 1)), 3)
+    assert compact(spark, root, schema, ["k"]) == 3
+    assert latest() == Counter([("a", 2), (None, 2), ("b", 3), ("c", 1)])
+    write(df(("c", 2)), 4)
+    assert latest() == Counter([("a", 2), (None, 2), ("b", 3), ("c", 2)])
+
+    appended = os.path.join(scratch_dir, "appended")
+    write = batch_log(appended)
+    write(df(("a", 1), ("a", 1)), 0)
+    write(df(("b", 1)), 1)
+    assert compact(spark, appended, schema) == 1
+    write(df(("c", 1)), 2)
+    got = Counter(tuple(r) for r in read_appended(spark, appended, schema).collect())
+    assert got == Counter([("a", 1), ("a", 1), ("b", 1), ("c", 1)])
+
+
+def test_compacted_balances_view_matches_batch(spark, scratch_dir):
+    from depotflow.params import DEFAULT_REPORT
+    from depotflow.sources.tables import Sources
+    from depotflow.plans.defective_stock import StockReport
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    src = Sources(spark, data)
+    reg_in, out, ck = (os.path.join(scratch_dir, n) for n in ("reg", "out", "ck"))
+    for i, part in enumerate(src.stock_register.randomSplit([0.4, 0.3, 0.3], seed=11)):
+        part.write.mode("append").parquet(reg_in)
+        views.run_stock_balances(spark, reg_in, src, DEFAULT_REPORT, out, ck)
+        if i == 1:
+            views.compact_stock_balances(spark, out)
+    got = Counter(tuple(r) for r in views.read_stock_balances(spark, out).collect())
+    want = Counter(tuple(r) for r in StockReport(src, DEFAULT_REPORT).balances.collect())
+    assert got == want
