@@ -7,14 +7,17 @@ documents after intake, serial and days since the last status.
 The role join refers to the balance groups three times (as the report's
 base and, through their items, for each kind of document) and to the
 latest documents twice. With ``materialize=True`` (the default) the groups
-and the latest documents are each computed once and checkpointed to the
-session's checkpoint folder before the role join, instead of being
-recomputed for every reference; both are aggregates, far smaller than the
-register and document tables they come from.
+and the latest documents are each computed once and written under the
+report's work folder before the role join, instead of being recomputed for
+every reference; both are aggregates, far smaller than the register and
+document tables they come from. The work folder lives under the session's
+checkpoint folder; ``release()`` removes it once the report's rows are no
+longer needed.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -23,7 +26,8 @@ from pyspark.sql import functions as F
 from depotflow.functions import columns as C
 from depotflow.operators import defects, stock
 from depotflow.params import ReportParams
-from depotflow.session import materialize
+from depotflow.session import run_folder, write_and_read
+from depotflow.sources import files
 
 REPORT_COLUMNS = [
     "load_date", "product", "nomenclatureguid", "serialnumber", "code", "doc_op", "date_doc_op", "doc_sog",
@@ -40,12 +44,16 @@ class StockReport:
     ``branch_id`` as its first column; branches are computed independently
     while the document lookups, which do not depend on the branch, run once.
     ``amounts`` chooses how balances count intake lines (see
-    ``operators.stock.balance_sum``).
+    ``operators.stock.balance_sum``). Materialised parts go to
+    ``work_dir``, by default a fresh folder of this report under the
+    session's checkpoint folder.
     """
 
     def __init__(self, sources, params: ReportParams, by_branch: bool = False, materialize: bool = True,
-                 amounts: str = stock.PER_INTAKE_LINE):
+                 amounts: str = stock.PER_INTAKE_LINE, work_dir: str | None = None):
         self.src = sources
+        self._work_dir = work_dir
+        self._written: list[str] = []
         self.params = params
         self.by_branch = by_branch
         self.materialize = materialize
@@ -87,10 +95,26 @@ class StockReport:
         p = self.params
         return defects.latest_documents(self.src.defect_docs, self.src.defect_lines, items,
                                         [p.op_operation, p.sog_operation],
-                                        materialize=materialize if self.materialize else None)
+                                        materialize=self._write if self.materialize else None)
+
+    def _write(self, df: DataFrame) -> DataFrame:
+        if self._work_dir is None:
+            self._work_dir = run_folder(df.sparkSession, "report")
+        path = f"{self._work_dir.rstrip('/')}/part-{uuid.uuid4().hex}"
+        self._written.append(path)
+        return write_and_read(df, path)
 
     def _once(self, df: DataFrame) -> DataFrame:
-        return materialize(df) if self.materialize else df
+        return self._write(df) if self.materialize else df
+
+    def release(self) -> None:
+        """Remove the parts this report wrote; its DataFrames must not be read afterwards."""
+        if not self._written:
+            return
+        spark = self.src.stock_register.sparkSession
+        for path in self._written:
+            files.delete(spark, path)
+        self._written.clear()
 
     def roles(self, groups: DataFrame | None = None) -> DataFrame:
         """Groups (default: all balances) with their latest op and sog documents side by side."""

@@ -38,15 +38,14 @@ def run_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return f"{staging_root(spark)}/depotflow/{job}/{run_id or uuid.uuid4().hex}"
 
 
-def materialize(df):
-    """Compute ``df`` once, write it under the session's checkpoint folder and read it back.
-
-    Later plans read the written rows instead of recomputing the lineage, and
-    the rows live on the cluster's shared storage, so the loss of an executor
-    does not lose them. One job computes and writes (a reliable RDD
-    checkpoint would compute its input a second time to write it).
+def write_and_read(df, path: str):
+    """Compute ``df`` once, write it as Parquet at ``path`` and read it back.
+
+    Later plans read the written rows instead of recomputing the lineage;
+    under the checkpoint folder the rows live on the cluster's shared
+    storage, so the loss of an executor does not lose them. One job computes
+    and writes (a reliable RDD checkpoint would compute its input a second
+    time to write it).
     """
-    spark = df.sparkSession
-    path = f"{staging_root(spark)}/depotflow/materialized/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

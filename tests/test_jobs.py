@@ -96,3 +96,25 @@ def test_ages_now_use_one_clock(spark, sf0001):
     assert len({r.load_date for r in rows}) == 1
     ref = dt.datetime.now(ZoneInfo("Europe/Moscow")).replace(tzinfo=None)
     assert abs((rows[0].load_date - ref).total_seconds()) < 60
+
+
+def test_report_release_removes_only_its_own_parts(spark, sf001, scratch_dir):
+    import os
+    from collections import Counter
+    from depotflow.params import DEFAULT_REPORT
+    from depotflow.plans.defective_stock import StockReport
+    from depotflow.sources.tables import Sources
+    work = os.path.join(scratch_dir, "report-work")
+    os.makedirs(work)
+    keep = os.path.join(work, "kept.txt")
+    open(keep, "w").close()
+    report = StockReport(Sources(spark, sf001), DEFAULT_REPORT, work_dir=work)
+    rows = Counter(tuple(r) for r in report.report.collect())
+    parts = [n for n in os.listdir(work) if n.startswith("part-")]
+    assert len(parts) == 3
+    report.release()
+    assert os.listdir(work) == ["kept.txt"]
+    again = StockReport(Sources(spark, sf001), DEFAULT_REPORT)
+    assert Counter(tuple(r) for r in again.report.collect()) == rows
+    again.release()
+    assert not os.path.exists(again._work_dir) or os.listdir(again._work_dir) == []
