@@ -39,6 +39,7 @@ from pyspark.sql import types as T
 
 from depotflow.functions.messages import answers, request_bodies
 from depotflow.operators.keys import batch_keys
+from depotflow.params import LOOKUP_LANES
 from depotflow.sources.files import committed
 
 # Python workers may not have this package installed: ship this module's
@@ -171,7 +172,7 @@ class LookupResult:
 
 
 def batched_lookup(spark: SparkSession, keys: DataFrame, transport, staging_path: str, batch_size: int = 100,
-                   interval_s: float = 6.0, lanes: int = 1, timeout_s: float = 30.0, max_attempts: int = 3,
+                   interval_s: float = 6.0, lanes: int = LOOKUP_LANES, timeout_s: float = 30.0, max_attempts: int = 3,
                    backoff_s: float = 1.0, on_error: str = "skip") -> LookupResult:
     """Look up ``keys`` (``nomenclature_guid``, ``serial_number``) in batches of at most ``batch_size``.
 
@@ -204,7 +205,7 @@ def _send(bodies: DataFrame, transport, interval_s: float, lanes: int, timeout_s
 
 
 def retry_failed_batches(spark: SparkSession, result: LookupResult, transport, staging_path: str,
-                         max_rounds: int = 3, interval_s: float = 6.0, lanes: int = 1, timeout_s: float = 30.0,
+                         max_rounds: int = 3, interval_s: float = 6.0, lanes: int = LOOKUP_LANES, timeout_s: float = 30.0,
                          max_attempts: int = 1, backoff_s: float = 0.0) -> LookupResult:
     """Send the failed batches of ``result`` again, round by round, until all are answered or the budget ends.
 

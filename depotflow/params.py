@@ -54,5 +54,11 @@ DEFAULT_DIVISIONS = (4101, 4102, 4103, 4105, 4106, 4108, 4109, 4110, 4111)
 LOOKUP_BATCH_SIZE = 100
 LOOKUP_INTERVAL_S = 6.0
 
+# Tasks that share the lookup calls. Pacing is global, so lanes do not raise
+# the call rate; they spread the request bodies over several tasks and limit
+# what a lost task repeats. Keep it at or below the number of tasks that can
+# run at once: a lane that waits for a free executor leaves its slots unused.
+LOOKUP_LANES = 4
+
 # Rows per insert statement or output file when publishing the supplier fact.
 LOAD_CHUNK_ROWS = 100_000
