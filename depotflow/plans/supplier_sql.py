@@ -61,6 +61,19 @@ SELECT load_date, product, nomenclatureguid, serialnumber, code, doc_op, date_do
 FROM ({REPORT_WITH_ANSWERS_SQL}) m
 """
 
+# Fact rows without a supplier, with the first reason that applies.
+FACT_ROWS_WITHOUT_SUPPLIER_SQL = f"""
+WITH f AS ({SUPPLIER_FACT_SQL}), a AS ({REPLY_ANSWER_ROWS_SQL})
+SELECT load_date, product, nomenclatureguid, serialnumber, storehouse, sum_with_out_vat,
+       CASE WHEN serialnumber IS NULL THEN 'no_serial'
+            WHEN EXISTS (SELECT 1 FROM a WHERE a.nomenclature_id = f.nomenclatureguid AND a.sn = f.serialnumber
+                         AND a.supplier_id IS NULL) THEN 'incomplete_answer'
+            WHEN EXISTS (SELECT 1 FROM a WHERE a.nomenclature_id = f.nomenclatureguid
+                         AND lower(a.sn) = lower(f.serialnumber) AND a.supplier_id IS NOT NULL) THEN 'serial_case_differs'
+            ELSE 'no_answer' END AS reason
+FROM f WHERE supplier_uuid IS NULL
+"""
+
 _GUID_RE = "^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
 
 # Breaches of the fact's declared limits, one row per column and rule.
