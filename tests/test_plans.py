@@ -1,6 +1,8 @@
 """Physical plans: no Cartesian products, filters and column pruning reach the scans,
 and Python runs only where a service is called or per-key state is kept."""
 
+import inspect
+
 import pytest
 
 from depotflow.plans import branch_queries as bq
@@ -12,9 +14,18 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-QUERIES = [bq.branch_dimension, bq.branch_key_violations, rq.balance_groups, rq.latest_document_lines,
-           rq.defective_stock_report, rq.defective_stock_report_all_branches, rq.lookup_batches,
-           sq.supplier_fact_rows, sq.unusable_replies]
+def query_functions(*modules):
+    """Every public ``(spark, data_dir)`` query function defined in ``modules``."""
+    found = []
+    for m in modules:
+        for name, f in vars(m).items():
+            if (inspect.isfunction(f) and f.__module__ == m.__name__ and not name.startswith("_")
+                    and list(inspect.signature(f).parameters)[:2] == ["spark", "data_dir"]):
+                found.append(f)
+    return found
+
+
+QUERIES = query_functions(bq, rq, sq)
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=[q.__name__ for q in QUERIES])
