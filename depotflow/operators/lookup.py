@@ -165,6 +165,21 @@ class LookupResult:
     calls: DataFrame
     answers: DataFrame
 
+    def call_status(self) -> DataFrame:
+        """One row per batch: ``batch_id, n_keys, http_status, attempts, error, answered, ok``.
+
+        ``answered`` counts the answer elements of the batch's reply (0 when
+        it has none or is unusable); ``ok`` is true for a usable reply.
+        """
+        per_batch = answers(self.calls, keep=("batch_id",)).groupBy("batch_id").agg(
+            F.count(F.lit(1)).cast("int").alias("answered"))
+        ok = (F.col("http_status").isNotNull() & (F.col("http_status") >= 200) & (F.col("http_status") <= 299))
+        return (
+            self.calls.join(per_batch, "batch_id", "left")
+            .select("batch_id", "n_keys", "http_status", "attempts", "error",
+                    F.coalesce(F.col("answered"), F.lit(0)).alias("answered"), ok.alias("ok"))
+        )
+
     def failed_batches(self) -> DataFrame:
         """Batches without a usable answer (transport error or non-2xx status)."""
         return self.calls.where(F.col("http_status").isNull() | (F.col("http_status") < 200)

@@ -125,3 +125,28 @@ def test_stored_replies_are_reused_without_calling_again(spark, scratch_dir):
     again = batched_lookup(spark, keys, MustNotBeCalled(), f"{scratch_dir}/answers", interval_s=0.0)
     assert sorted(map(tuple, first.answers.collect())) == sorted(map(tuple, again.answers.collect()))
     assert again.answers.count() == 2
+
+
+def test_call_status_accounts_for_every_key(spark, sf001, odd):
+    import math
+    from depotflow.plans import report_queries as rq
+    from depotflow.plans import supplier_queries as sq
+    for folder in (sf001, odd):
+        keys = rq.lookup_keys(spark, folder).collect()
+        status = sq.stand_in_lookup_call_status(spark, folder).collect()
+        assert len({r.batch_id for r in status}) == len(status) == math.ceil(len(keys) / 100)
+        assert sum(r.n_keys for r in status) == len(keys)
+        assert all(1 <= r.n_keys <= 100 and r.http_status == 200 and r.attempts == 1 and r.error is None and r.ok
+                   for r in status)
+        answered = sum(1 for k in keys if not k.serial_number.endswith("0"))
+        assert sum(r.answered for r in status) == answered
+
+
+def test_call_status_of_failed_batches(spark, scratch_dir):
+    keys = spark.createDataFrame([(f"g{i % 3}", f"s{i}") for i in range(250)],
+                                 "nomenclature_guid string, serial_number string")
+    result = batched_lookup(spark, keys, Scripted([(503, "busy")]), f"{scratch_dir}/answers", interval_s=0.0,
+                            max_attempts=2, backoff_s=0.0)
+    status = result.call_status().collect()
+    assert sorted(r.n_keys for r in status) == [50, 100, 100]
+    assert all(r.http_status == 503 and r.attempts == 2 and r.answered == 0 and not r.ok for r in status)
