@@ -65,15 +65,33 @@ def _snapshot(spark: SparkSession, root: str) -> int | None:
 
 
 def _read(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The log's rows with their batch number: the newest snapshot, if any, plus the batches after it.
+
+    Batch folders already folded into the snapshot may have been removed
+    by the table's owner; only the newer ones are needed.
+    """
     full = _with_batch(schema)
-    batches = spark.read.schema(full).option("basePath", root).parquet(f"{root}/{BATCH}=*")
     upto = _snapshot(spark, root)
     if upto is None:
-        return batches
+        return spark.read.schema(full).option("basePath", root).parquet(f"{root}/{BATCH}=*")
     snapshot = spark.read.schema(full).parquet(f"{root}/{COMPACTED}/upto={upto}")
+    newer = [n for n in _batch_names(spark, root) if n > upto]
+    if not newer:
+        return snapshot
+    batches = spark.read.schema(full).option("basePath", root).parquet(f"{root}/{BATCH}=*")
     return snapshot.unionByName(batches.where(F.col(BATCH) > F.lit(upto)))
 
 
+def _batch_names(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the batch folders present under ``root``, committed or not."""
+    found = []
+    for name in files.list_names(spark, root):
+        head, _, tail = name.partition("=")
+        if head == BATCH and tail.isdigit():
+            found.append(int(tail))
+    return found
+
+
 def _latest_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of the latest batch per key, by a grouped maximum joined back (null keys form one group)."""
     renamed = [f"_k{i}" for i in range(len(keys))]
@@ -100,14 +118,13 @@ def compact(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence
     keep their batch number, so later batches still override them. A
     compaction stopped halfway leaves no ``_SUCCESS`` marker and is ignored
     by readers; rerunning it rewrites the same folder. Returns ``None`` when
-    the log has no committed batch.
+    the log has neither a committed batch nor a snapshot.
     """
     written = _numbered(spark, root, BATCH)
-    if not written:
-        return None
+    done = _snapshot(spark, root)
+    if not written or (done is not None and written[-1] <= done):
+        return done
     upto = written[-1]
-    if _snapshot(spark, root) == upto:
-        return upto
     rows = _read(spark, root, schema).where(F.col(BATCH) <= F.lit(upto))
     if keys is not None:
         rows = _latest_rows(rows, keys)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import shutil
 from collections import Counter
 
 from depotflow.sources.tables import SCHEMAS
@@ -132,6 +133,14 @@ def test_compaction_keeps_what_readers_see(spark, scratch_dir):
     assert latest() == Counter([("a", 2), (None, 2), ("b", 3), ("c", 1)])
     write(df(("c", 2)), 4)
     assert latest() == Counter([("a", 2), (None, 2), ("b", 3), ("c", 2)])
+    assert compact(spark, root, schema, ["k"]) == 4
+    # An owner's retention removes every batch folder the snapshot covers.
+    for n in range(5):
+        shutil.rmtree(os.path.join(root, f"epoch={n}"))
+    assert latest() == Counter([("a", 2), (None, 2), ("b", 3), ("c", 2)])
+    assert compact(spark, root, schema, ["k"]) == 4
+    write(df(("a", 3)), 5)
+    assert latest() == Counter([("a", 3), (None, 2), ("b", 3), ("c", 2)])
 
     appended = os.path.join(scratch_dir, "appended")
     write = batch_log(appended)
