@@ -48,20 +48,27 @@ def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
 
 
-def _numbered(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    """Numbers ``n`` of the committed sub-folders ``<prefix>=<n>`` of ``folder``."""
+def _numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Sorted numbers ``n`` of the sub-folders ``<prefix>=<n>`` of ``folder``, committed or not."""
     found = []
     for name in files.list_names(spark, folder):
         head, _, tail = name.partition("=")
-        if head == prefix and tail.isdigit() and files.committed(spark, f"{folder}/{name}"):
+        if head == prefix and tail.isdigit():
             found.append(int(tail))
     return sorted(found)
 
 
+def _newest_committed(spark: SparkSession, folder: str, prefix: str) -> int | None:
+    """The highest ``n`` whose folder ``<prefix>=<n>`` holds a committed write, checked from the top down."""
+    for n in reversed(_numbers(spark, folder, prefix)):
+        if files.committed(spark, f"{folder}/{prefix}={n}"):
+            return n
+    return None
+
+
 def _snapshot(spark: SparkSession, root: str) -> int | None:
     """Last batch folded into the newest committed compaction of ``root``, if any."""
-    done = _numbered(spark, f"{root}/{COMPACTED}", "upto")
-    return done[-1] if done else None
+    return _newest_committed(spark, f"{root}/{COMPACTED}", "upto")
 
 
 def _read(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
@@ -75,23 +82,13 @@ def _read(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     if upto is None:
         return spark.read.schema(full).option("basePath", root).parquet(f"{root}/{BATCH}=*")
     snapshot = spark.read.schema(full).parquet(f"{root}/{COMPACTED}/upto={upto}")
-    newer = [n for n in _batch_names(spark, root) if n > upto]
+    newer = [n for n in _numbers(spark, root, BATCH) if n > upto]
     if not newer:
         return snapshot
     batches = spark.read.schema(full).option("basePath", root).parquet(f"{root}/{BATCH}=*")
     return snapshot.unionByName(batches.where(F.col(BATCH) > F.lit(upto)))
 
 
-def _batch_names(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of the batch folders present under ``root``, committed or not."""
-    found = []
-    for name in files.list_names(spark, root):
-        head, _, tail = name.partition("=")
-        if head == BATCH and tail.isdigit():
-            found.append(int(tail))
-    return found
-
-
 def _latest_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of the latest batch per key, by a grouped maximum joined back (null keys form one group)."""
     renamed = [f"_k{i}" for i in range(len(keys))]
@@ -120,11 +117,10 @@ def compact(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence
     by readers; rerunning it rewrites the same folder. Returns ``None`` when
     the log has neither a committed batch nor a snapshot.
     """
-    written = _numbered(spark, root, BATCH)
+    upto = _newest_committed(spark, root, BATCH)
     done = _snapshot(spark, root)
-    if not written or (done is not None and written[-1] <= done):
+    if upto is None or (done is not None and upto <= done):
         return done
-    upto = written[-1]
     rows = _read(spark, root, schema).where(F.col(BATCH) <= F.lit(upto))
     if keys is not None:
         rows = _latest_rows(rows, keys)
