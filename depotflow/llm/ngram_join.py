@@ -34,26 +34,30 @@ from depotflow.llm.components import connected_components
 from depotflow.llm.text_arrays import distinct, mix, shingle_sets
 from depotflow.session import run_folder, write_and_read
 
-COUNTERS = 1 << 21
-FILTER_BITS = 1 << 27
+COUNTERS = 1 << 20
+FILTER_BITS = 1 << 25
 SUFFIX_PARTS = 32
 _HASH_BITS = np.uint64(40)
 
 
+def _signature(s: np.ndarray) -> np.int64:
+    """One number for a whole set; 0 for the empty one."""
+    return mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64).view(np.int64)
+
+
 def _summaries(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Per text: id, set size and set signature; at the end of the task one row of shingle counters."""
     counters = np.zeros(COUNTERS, np.uint32)
     for batch in batches:
-        n, signature = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.uint64)
-        slots = []
-        for row, s in shingle_sets(batch.column(1), size):
-            n[row] = len(s)
-            signature[row] = mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum() if len(s) else 0
-            slots.append((s & np.uint64(COUNTERS - 1)).astype(np.int32))
-        if slots:
-            counters += np.bincount(np.concatenate(slots), minlength=COUNTERS).astype(np.uint32)
+        n, signature = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
+        for rows in shingle_sets(batch.column(1), size):
+            for row, s in rows:
+                n[row] = len(s)
+                signature[row] = _signature(s)
+            slots = np.concatenate([s for _, s in rows]) & np.uint64(COUNTERS - 1)
+            counters += np.bincount(slots.view(np.int64), minlength=COUNTERS).astype(np.uint32)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(n), pa.array(signature.view(np.int64)), pa.nulls(len(n), pa.binary())],
+            [batch.column(0), pa.array(n), pa.array(signature), pa.nulls(len(n), pa.binary())],
             names=["id", "n", "signature", "counters"])
     if counters.any():
         yield pa.RecordBatch.from_arrays(
@@ -72,16 +76,17 @@ def _prefix_length(n: int, percent: int) -> int:
 
 
 def _each_set(batches, size, counters):
-    """(row, signature, shingles, ordered prefix keys) of every distinct non-empty set of a batch."""
+    """Blocks of (signature, shingles, ordered keys), one for every distinct non-empty set of a batch."""
     for batch in batches:
-        seen = set()
-        found = []
-        for row, s in shingle_sets(batch.column(1), size):
-            signature = int(mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum().view(np.int64)) if len(s) else 0
-            if len(s) and signature not in seen:
-                seen.add(signature)
-                found.append((signature, s, _ordered(s, counters)))
-        yield found
+        seen = {0}
+        for rows in shingle_sets(batch.column(1), size):
+            found = []
+            for _, s in rows:
+                signature = int(_signature(s))
+                if signature not in seen:
+                    seen.add(signature)
+                    found.append((signature, s, _ordered(s, counters)))
+            yield found
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch], size: int, percent: int, counters) -> Iterator[pa.RecordBatch]:
@@ -187,9 +192,8 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     prefixes = texts.mapInArrow(partial(_prefixes, size=size, percent=percent, counters=counters),
                                 "token long, signature long")
     shared = prefixes.groupBy("token").agg(F.min("signature").alias("a"), F.max("signature").alias("b"))
-    shared_bits = spark.sparkContext.broadcast(_merged(
-        shared.where("a != b").select("token").mapInArrow(_token_bits, "bits binary"),
-        np.uint8, np.bitwise_or, FILTER_BITS >> 3))
+    bits = write_and_read(shared.where("a != b").select("token").mapInArrow(_token_bits, "bits binary"), f"{folder}/bits")
+    shared_bits = spark.sparkContext.broadcast(_merged(bits, np.uint8, np.bitwise_or, FILTER_BITS >> 3))
     sets = write_and_read(texts.mapInArrow(
         partial(_candidates, size=size, percent=percent, counters=counters, shared=shared_bits),
         "signature long, n long, tokens array<long>, positions array<int>, shingles binary"), f"{folder}/sets")

@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SALTS = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3,
                    0x589965CC75374CC3, 0x1D8E4E27C47D124F, 0xEB44ACCAB455D165, 0x9C6E6877736C46E3], np.uint64)
@@ -126,9 +126,9 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[keep]
 
 
-def shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each row its number and the sorted distinct hashes of its lower-cased ``size``-word shingles."""
+def shingle_sets(column: pa.Array, size: int) -> Iterator[list[tuple[int, np.ndarray]]]:
+    """For each row its number and the sorted distinct hashes of its lower-cased ``size``-word shingles, by block."""
     for block in blocks(column):
         found = words(block, lower=True)
-        for k in range(block.last - block.first):
-            yield block.first + k, distinct(shingles(found.hashes[found.bounds[k]: found.bounds[k + 1]], size))
+        yield [(block.first + k, distinct(shingles(found.hashes[found.bounds[k]: found.bounds[k + 1]], size)))
+               for k in range(block.last - block.first)]
