@@ -27,11 +27,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.llm.components import connected_components
-from depotflow.llm.text_arrays import distinct, mix, shingle_sets
+from depotflow.llm.text_arrays import mix, shingle_sets
 from depotflow.session import run_folder, write_and_read
 
 COUNTERS = 1 << 20
@@ -99,35 +100,44 @@ def _prefixes(batches: Iterator[pa.RecordBatch], size: int, percent: int, counte
             yield pa.RecordBatch.from_arrays([pa.array(tokens), pa.array(owners)], names=["token", "signature"])
 
 
-def _slot(tokens: np.ndarray) -> np.ndarray:
-    return mix(tokens.view(np.uint64)) & np.uint64(FILTER_BITS - 1)
+def _slot(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where a filter keeps each value: the byte, and the bit in it."""
+    slot = mix(values.view(np.uint64)) & np.uint64(FILTER_BITS - 1)
+    return (slot >> np.uint64(3)).view(np.int64), np.uint8(1) << (slot & np.uint64(7)).astype(np.uint8)
 
 
-def _candidates(batches, size: int, percent: int, counters, shared) -> Iterator[pa.RecordBatch]:
-    """Sets with a prefix shingle that other sets may share: those shingles, their positions, and the whole set."""
-    bits = shared.value
+def _filter_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One task's part of a filter of fixed size over all values of the first column."""
+    bits = np.zeros(FILTER_BITS >> 3, np.uint8)
+    for batch in batches:
+        np.bitwise_or.at(bits, *_slot(batch.column(0).drop_null().to_numpy()))
+    yield pa.RecordBatch.from_arrays([pa.array([bits.tobytes()])], names=["bits"])
+
+
+def _places(batches, size: int, percent: int, counters, shared) -> Iterator[pa.RecordBatch]:
+    """Prefix shingles that other sets may have too, with the set they are from, its size and their position."""
     for found in _each_set(batches, size, counters.value):
-        rows = []
+        parts = []
         for signature, s, keys in found:
             prefix = keys[: _prefix_length(len(s), percent)]
-            slot = _slot(prefix)
-            at = np.flatnonzero((bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1)
-            if len(at):
-                rows.append((signature, len(s), prefix[at].view(np.int64), at.astype(np.int32), s.tobytes()))
-        if rows:
-            signature, n, tokens, at, sets = zip(*rows)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(signature, pa.int64()), pa.array(n, pa.int64()), pa.array(tokens, pa.list_(pa.int64())),
-                 pa.array(at, pa.list_(pa.int32())), pa.array(sets, pa.binary())],
-                names=["signature", "n", "tokens", "positions", "shingles"])
+            byte, bit = _slot(prefix)
+            at = np.flatnonzero(shared.value[byte] & bit)
+            parts.append((np.full(len(at), signature), np.full(len(at), len(s)), prefix[at].view(np.int64), at))
+        if parts:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*parts)],
+                                             names=["signature", "n", "token", "i"])
 
 
-def _token_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    bits = np.zeros(FILTER_BITS >> 3, np.uint8)
+def _sets(batches, size: int, wanted) -> Iterator[pa.RecordBatch]:
+    """The whole shingle sets of the texts whose id may be wanted (or is null)."""
     for batch in batches:
-        slot = distinct(_slot(batch.column(0).to_numpy()))
-        np.bitwise_or.at(bits, slot >> np.uint64(3), np.uint8(1) << (slot & np.uint64(7)).astype(np.uint8))
-    yield pa.RecordBatch.from_arrays([pa.array([bits.tobytes()])], names=["bits"])
+        byte, bit = _slot(batch.column(0).fill_null(0).to_numpy())
+        keep = pa.array((wanted.value[byte] & bit) > 0)
+        batch = batch.filter(pc.or_(keep, batch.column(0).is_null()))
+        for rows in shingle_sets(batch.column(1), size):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([_signature(s) for _, s in rows], pa.int64()), pa.array([s.tobytes() for _, s in rows], pa.binary())],
+                names=["signature", "shingles"])
 
 
 def _merged(rows: DataFrame, dtype, combine, size: int) -> np.ndarray:
@@ -189,20 +199,25 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     counters = spark.sparkContext.broadcast(
         _merged(found.where("counters is not null").select("counters"), np.uint32, np.add, COUNTERS))
 
+    def filter_of(values: DataFrame, name: str):
+        """A broadcast filter of fixed size; it lets through every value, and some others that joins drop later."""
+        bits = write_and_read(values.mapInArrow(_filter_bits, "bits binary"), f"{folder}/{name}-filter")
+        return spark.sparkContext.broadcast(_merged(bits, np.uint8, np.bitwise_or, FILTER_BITS >> 3))
+
     prefixes = texts.mapInArrow(partial(_prefixes, size=size, percent=percent, counters=counters),
                                 "token long, signature long")
     shared = prefixes.groupBy("token").agg(F.min("signature").alias("a"), F.max("signature").alias("b"))
-    bits = write_and_read(shared.where("a != b").select("token").mapInArrow(_token_bits, "bits binary"), f"{folder}/bits")
-    shared_bits = spark.sparkContext.broadcast(_merged(bits, np.uint8, np.bitwise_or, FILTER_BITS >> 3))
-    sets = write_and_read(texts.mapInArrow(
-        partial(_candidates, size=size, percent=percent, counters=counters, shared=shared_bits),
-        "signature long, n long, tokens array<long>, positions array<int>, shingles binary"), f"{folder}/sets")
-
-    places = write_and_read(
-        sets.select("signature", "n", F.explode(F.arrays_zip("tokens", "positions")).alias("t"))
-        .select("signature", "n", F.col("t.tokens").alias("token"), F.col("t.positions").alias("i")).distinct(),
-        f"{folder}/places")
-    whole = sets.select("signature", "shingles").dropDuplicates(["signature"])
+    shared = write_and_read(shared.where("a != b").select("token"), f"{folder}/shared")
+    places = texts.mapInArrow(
+        partial(_places, size=size, percent=percent, counters=counters, shared=filter_of(shared, "shared")),
+        "signature long, n long, token long, i long")
+    places = write_and_read(places.join(shared, "token").distinct(), f"{folder}/places")
+
+    classes = per_text.where("n > 0").groupBy("signature").agg(F.min("id").alias("least"))
+    wanted = classes.join(places.select("signature").distinct(), "signature").select("least")
+    whole = texts.mapInArrow(partial(_sets, size=size, wanted=filter_of(wanted, "wanted")),
+                             "signature long, shingles binary")
+    whole = write_and_read(whole.dropDuplicates(["signature"]), f"{folder}/sets")
 
     def linked(pairs: DataFrame) -> DataFrame:
         first = pairs.join(whole.toDF("a", "set_a"), "a")
@@ -236,7 +251,6 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = central.union(write_and_read(linked(rest), f"{folder}/rest"))
 
-    classes = per_text.where("n > 0").groupBy("signature").agg(F.min("id").alias("least"))
     grouped_classes = classes.join(connected_components(links, "a", "b").withColumnRenamed("node", "signature"), "signature", "left")
     named = grouped_classes.withColumn("component", F.coalesce("component", "signature"))
     smallest = named.groupBy("component").agg(F.min("least").alias("component_id"))
