@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from depotflow.llm.language_id import fold_of, predict_language, train_language_model
 from depotflow.llm.ngram_join import ngram_components
+from depotflow.llm.quality_rules import rule_verdicts
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,3 +17,16 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the size of its 5-word shingle set and its near-duplicate component (80 % overlap)."""
     return ngram_components(_documents(spark, data_dir))
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its text measures, the basic limits and the verdict of the voting rules."""
+    return rule_verdicts(_documents(spark, data_dir))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language by models learned from two of three folds; the third is held out."""
+    docs = _documents(spark, data_dir)
+    held_out = F.coalesce(fold_of("doc_id", 3) == 1, F.lit(False))
+    found = predict_language(docs, train_language_model(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "entropy", "accepted")
