@@ -90,23 +90,20 @@ def _measures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              names=["id", *_MEASURES])
 
 
-def _vote(value: Column, bad: float, good: float) -> Column:
-    """0 from ``bad`` on, 1 up to ``good``, and no vote between them."""
-    return F.when(value >= bad, 0).when(value <= good, 1).otherwise(ABSTAIN)
-
-
 def _votes() -> list[Column]:
+    """Each rule looks for one kind of bad text: it votes 0 when it finds it, and knows nothing of the others."""
     n = F.greatest("n_words", F.lit(1))
-    mean_length = F.col("word_chars") / n
-    return [
-        _vote(F.col("n_symbols") / n, 0.3, 0.05),
-        _vote(F.col("n_repeat_words") / n, 0.5, 0.1),
-        _vote(F.col("n_runs") / n, 0.2, 0.02),
-        _vote(F.col("n_capitals") / F.greatest(F.col("n_capitals") + F.col("n_small"), F.lit(1)), 0.5, 0.15),
-        _vote(F.col("n_shouts") / n, 0.3, 0.02),
-        _vote(F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)), 0.5, 0.1),
-        F.when((mean_length < 2) | (mean_length > 15), 0).when(mean_length.between(3, 12), 1).otherwise(ABSTAIN),
+    letters = F.greatest(F.col("n_capitals") + F.col("n_small"), F.lit(1))
+    found = [
+        F.col("n_symbols") / n >= 0.3,
+        F.col("n_repeat_words") / n >= 0.5,
+        F.col("n_runs") / n >= 0.2,
+        F.col("n_capitals") / letters >= 0.5,
+        F.col("n_shouts") / n >= 0.3,
+        F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)) >= 0.5,
+        ~(F.col("word_chars") / n).between(2, 15),
     ]
+    return [F.when(x, 0).otherwise(ABSTAIN) for x in found]
 
 
 def rule_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -126,7 +123,7 @@ def rule_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     measured = texts.mapInArrow(_measures, f"id {kind}, " + ", ".join(f"{m} long" for m in _MEASURES))
     measured = write_and_read(measured.withColumn("votes", F.array(*_votes())), run_folder(spark, "quality-rules"))
     counts = measured.groupBy("votes").count().collect()  # at most three to the seventh rows
-    quality = vote_posteriors([(tuple(r.votes), r["count"]) for r in counts], prior=0.85)
+    quality = vote_posteriors([(tuple(r.votes), r["count"]) for r in counts])
     table = spark.createDataFrame([(list(v), p) for v, p in quality.items()], "votes array<int>, quality double")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (measured.join(F.broadcast(table), "votes", "left")

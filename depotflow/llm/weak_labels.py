@@ -12,39 +12,36 @@ from collections.abc import Iterable
 ABSTAIN = 2
 
 
-def vote_posteriors(patterns: Iterable[tuple[tuple[int, ...], int]], prior: float, trust: float = 0.9,
-                    rounds: int = 200) -> dict[tuple[int, ...], float]:
+def vote_posteriors(patterns: Iterable[tuple[tuple[int, ...], int]], prior: float = 0.8, trust: float = 0.99,
+                    belief: float = 4.0, rounds: int = 500) -> dict[tuple[int, ...], float]:
     """The probability of class 1 for each vote pattern, by expectation-maximisation.
 
-    ``patterns`` holds (votes, count). Each labeler has its own chance of every
-    vote under either class; ``prior`` is the first guess of the share of class 1
-    and ``trust`` the first guess of a vote's accuracy, which also fixes which
-    class is which. No patterns give an empty result.
+    ``patterns`` holds (votes, count); ``prior`` is the share of class 1 where
+    nobody votes. Each labeler has one accuracy for each vote it casts, and an
+    abstention says nothing. ``trust`` is the accuracy expected beforehand; it weighs
+    ``belief`` times as much as the labeler's own votes. So a labeler that alone finds
+    its kind keeps its say, and one that others contradict loses it. No patterns give an empty result.
     """
     patterns = [(tuple(votes), count) for votes, count in patterns]
-    if not patterns:
-        return {}
-    chances = [{(vote, y): (trust if vote == y else 1 - trust) if vote != ABSTAIN else 0.5
-                for vote in (0, 1, ABSTAIN) for y in (0, 1)} for _ in patterns[0][0]]
-    total = sum(count for _, count in patterns)
+    labelers = range(len(patterns[0][0]) if patterns else 0)
+    accuracy = {(k, vote): trust for k in labelers for vote in (0, 1)}
     posterior: dict[tuple[int, ...], float] = {}
     for _ in range(rounds):
         new = {}
         for votes, _ in patterns:
-            odds = math.log(prior / (1 - prior)) + sum(
-                math.log(c[vote, 1] / c[vote, 0]) for c, vote in zip(chances, votes))
-            new[votes] = 1 / (1 + math.exp(-max(-500.0, min(500.0, odds))))
-        moved = max(abs(p - posterior.get(votes, 2.0)) for votes, p in new.items())
+            odds = math.log(prior / (1 - prior))
+            for k, vote in enumerate(votes):
+                if vote != ABSTAIN:
+                    odds += math.log(accuracy[k, vote] / (1 - accuracy[k, vote])) * (1 if vote else -1)
+            new[votes] = 1 / (1 + math.exp(-odds))
+        moved = max((abs(p - posterior.get(votes, 2.0)) for votes, p in new.items()), default=0)
         posterior = new
         if moved < 1e-6:
             break
-        good = sum(posterior[votes] * count for votes, count in patterns)
-        prior = (good + 1) / (total + 2)
-        for k, c in enumerate(chances):
-            sums = dict.fromkeys(c, 0.1)
-            for votes, count in patterns:
-                sums[votes[k], 1] += posterior[votes] * count
-                sums[votes[k], 0] += (1 - posterior[votes]) * count
-            for vote, y in c:
-                c[vote, y] = sums[vote, y] / sum(sums[v, y] for v in (0, 1, ABSTAIN))
+        for k, vote in accuracy:
+            cast = [(count, posterior[votes] if vote else 1 - posterior[votes]) for votes, count in patterns if votes[k] == vote]
+            n = sum(count for count, _ in cast)
+            if n:
+                right = sum(count * p for count, p in cast)
+                accuracy[k, vote] = min((right + belief * n * trust) / (n * (1 + belief)), 1 - 1e-6)
     return posterior
