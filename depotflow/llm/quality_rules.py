@@ -17,24 +17,25 @@ _MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_word
              "n_lines", "n_runs"]
 
 
-def _flags(*chars: str) -> np.ndarray:
+def char_flags(*chars: str) -> np.ndarray:
+    """A table that tells which bytes are among the given characters."""
     table = np.zeros(256, bool)
     table[[ord(c) for c in "".join(chars)]] = True
     return table
 
 
-_SYMBOLS, _SHOUTS = _flags("#*$%&|<>"), _flags("!?")
-_CAPITALS, _SMALL = _flags("ABCDEFGHIJKLMNOPQRSTUVWXYZ"), _flags("abcdefghijklmnopqrstuvwxyz")
+_SYMBOLS, _SHOUTS = char_flags("#*$%&|<>"), char_flags("!?")
+_CAPITALS, _SMALL = char_flags("ABCDEFGHIJKLMNOPQRSTUVWXYZ"), char_flags("abcdefghijklmnopqrstuvwxyz")
 
 
-def _per_text(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def count_between(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """How many flags are set between consecutive bounds."""
     sums = np.zeros(len(flags) + 1, np.int64)
     np.cumsum(flags, out=sums[1:])
     return np.diff(sums[bounds])
 
 
-def _repeats(keys: np.ndarray) -> np.ndarray:
+def repeated(keys: np.ndarray) -> np.ndarray:
     """Which keys occur more than once."""
     order = np.argsort(keys, kind="stable")
     same = keys[order][1:] == keys[order][:-1]
@@ -73,13 +74,13 @@ def measure_block(block: Block) -> list[np.ndarray]:
         salt = mix(owner.astype(np.uint64) + np.uint64(1))
         windows = np.flatnonzero(owner[2:] == owner[:-2])
         keys = mix(mix(mix(h[windows] + salt[windows]) + h[windows + 1]) + h[windows + 2])
-        twice = windows[_repeats(keys)]
+        twice = windows[repeated(keys)]
         for k in range(3):
             covered[twice + k] = True
         runs[1:] = (h[1:] == h[:-1]) & (owner[1:] == owner[:-1])
-    return [n_words, np.diff(letters[found.bounds]), _per_text(_SYMBOLS[data], bounds), n_dup,
-            _per_text(covered, found.bounds), _per_text(_CAPITALS[data], bounds), _per_text(_SMALL[data], bounds),
-            _per_text(_SHOUTS[data], bounds), n_lines, _per_text(runs, found.bounds)]
+    return [n_words, np.diff(letters[found.bounds]), count_between(_SYMBOLS[data], bounds), n_dup,
+            count_between(covered, found.bounds), count_between(_CAPITALS[data], bounds), count_between(_SMALL[data], bounds),
+            count_between(_SHOUTS[data], bounds), n_lines, count_between(runs, found.bounds)]
 
 
 def _measures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

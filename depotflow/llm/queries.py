@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from depotflow.llm.language_id import fold_of, predict_language, train_language_model
 from depotflow.llm.ngram_join import ngram_components
+from depotflow.llm.quality_classifier import quality_scores, train_quality_model
 from depotflow.llm.quality_rules import rule_verdicts
 
 
@@ -30,3 +31,12 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(fold_of("doc_id", 3) == 1, F.lit(False))
     found = predict_language(docs, train_language_model(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "entropy", "accepted")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score by a model learned from the labels of two of three folds; the third is held out."""
+    docs = _documents(spark, data_dir)
+    held_out = F.coalesce(fold_of("doc_id", 3) == 1, F.lit(False))
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    found = quality_scores(docs, train_quality_model(docs.where(~held_out), labels.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
