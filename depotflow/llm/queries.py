@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depotflow.llm.byte_bpe import encode_texts
 from depotflow.llm.language_id import fold_of, predict_language, train_language_model
 from depotflow.llm.ngram_join import ngram_components
+from depotflow.llm.packing import pack_texts
 from depotflow.llm.quality_classifier import quality_scores, train_quality_model
 from depotflow.llm.quality_rules import rule_verdicts
 
@@ -40,3 +44,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     found = quality_scores(docs, train_quality_model(docs.where(~held_out), labels.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of tokens, with hashes of its ids and of the bytes decoded from them."""
+    return encode_texts(_documents(spark, data_dir), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken", digest=True)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in training sequences of at most 1024 tokens."""
+    return pack_texts(_documents(spark, data_dir), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
