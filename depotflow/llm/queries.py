@@ -11,6 +11,7 @@ from depotflow.llm.byte_bpe import encode_texts
 from depotflow.llm.language_id import fold_of, predict_language, train_language_model
 from depotflow.llm.ngram_join import ngram_components
 from depotflow.llm.packing import pack_texts
+from depotflow.llm.personal_data import KINDS, find_personal_data, span_text
 from depotflow.llm.quality_classifier import quality_scores, train_quality_model
 from depotflow.llm.quality_rules import rule_verdicts
 
@@ -54,3 +55,14 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in training sequences of at most 1024 tokens."""
     return pack_texts(_documents(spark, data_dir), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data: counts by kind, a hash of the spans found by fixed rules, and all spans."""
+    found = find_personal_data(_documents(spark, data_dir).select("doc_id", "text"))
+    fixed = F.filter("personal_data", lambda x: x["fixed"])
+
+    def count(kind: str):
+        return F.size(F.filter("personal_data", lambda x: x["fixed"] & (x["kind"] == kind))).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, KINDS), F.sha2(span_text(fixed), 256).alias("base_sha256"), span_text(F.col("personal_data")).alias("spans"))
