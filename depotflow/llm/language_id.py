@@ -247,6 +247,21 @@ def predict_language(docs: DataFrame, model: Model | None, id_col: str = "doc_id
     return texts.mapInArrow(partial(_predict, model=shared), schema).withColumnRenamed("id", id_col)
 
 
+def _known_language(batches: Iterator[pa.RecordBatch], model, text: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, last, letters, entropy in _entropies(batch.column(text), model.value):
+            keep = (letters > 0) & (entropy.min(axis=1) <= model.value.limits[entropy.argmin(axis=1)])
+            yield batch.slice(first, last - first).filter(pa.array(keep))
+
+
+def keep_known_languages(docs: DataFrame, model: Model | None, text_col: str = "text") -> DataFrame:
+    """The rows whose language is accepted, with all their columns; all rows without a model."""
+    if model is None:
+        return docs
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return docs.mapInArrow(partial(_known_language, model=shared, text=docs.columns.index(text_col)), docs.schema)
+
+
 def fold_of(id_col: str, folds: int) -> Column:
     """A stable fold number of an id: the CRC-32 of its decimal text, modulo ``folds``."""
     return F.crc32(F.encode(F.col(id_col).cast("string"), "UTF-8")) % folds

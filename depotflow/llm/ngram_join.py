@@ -258,3 +258,13 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return (per_text.join(by_class, "signature", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
                     F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id")))
+
+
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
+    """One row, that of the smallest id, of each group of near-duplicate texts, with all its columns.
+
+    Rows that repeat both id and text count once. Rows without an id cannot stand for a group and stay.
+    """
+    groups = ngram_components(docs, id_col, text_col, size, percent).select(F.col("component_id").alias("_kept"))
+    groups = groups.union(docs.sparkSession.createDataFrame([(None,)], "_kept long")).distinct()
+    return docs.join(groups, F.col(id_col).eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates([id_col, text_col])

@@ -158,3 +158,19 @@ def quality_scores(docs: DataFrame, model: Model | None, id_col: str = "doc_id",
         return texts.select(F.col("id").alias(id_col), F.lit(0.5).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return texts.mapInArrow(partial(_score, model=shared), f"id {dict(texts.dtypes)['id']}, score double").withColumnRenamed("id", id_col)
+
+
+def _good(batches: Iterator[pa.RecordBatch], model, text: int, least: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in blocks(batch.column(text)):
+            features, bounds = passages(block)
+            keep = _forward(model.value, features, bounds[:-1], np.diff(bounds))[-1] >= least
+            yield batch.slice(block.first, block.last - block.first).filter(pa.array(keep))
+
+
+def keep_good_texts(docs: DataFrame, model: Model | None, text_col: str = "text", least: float = 0.5) -> DataFrame:
+    """The rows whose text scores ``least`` or more, with all their columns; all rows without a model."""
+    if model is None:
+        return docs
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return docs.mapInArrow(partial(_good, model=shared, text=docs.columns.index(text_col), least=least), docs.schema)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.llm.byte_bpe import encode_texts
+from depotflow.llm.fingerprints import compare_with_edits
 from depotflow.llm.language_id import fold_of, predict_language, train_language_model
 from depotflow.llm.ngram_join import ngram_components
 from depotflow.llm.packing import pack_texts
@@ -66,3 +67,8 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("personal_data", lambda x: x["fixed"] & (x["kind"] == kind))).cast("long").alias(f"n_{kind}")
 
     return found.select("doc_id", *map(count, KINDS), F.sha2(span_text(fixed), 256).alias("base_sha256"), span_text(F.col("personal_data")).alias("spans"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, with that of a half-rewritten copy and the likeness to it and to the next document."""
+    return compare_with_edits(_documents(spark, data_dir))
