@@ -214,15 +214,17 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     places = write_and_read(places.join(shared, "token").distinct(), f"{folder}/places")
 
     classes = per_text.where("n > 0").groupBy("signature").agg(F.min("id").alias("least"))
-    wanted = classes.join(places.select("signature").distinct(), "signature").select("least")
-    whole = texts.mapInArrow(partial(_sets, size=size, wanted=filter_of(wanted, "wanted")),
-                             "signature long, shingles binary")
-    whole = write_and_read(whole.dropDuplicates(["signature"]), f"{folder}/sets")
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        first = pairs.join(whole.toDF("a", "set_a"), "a")
-        both = first.join(whole.toDF("b", "set_b"), "b").select("a", "b", "set_a", "set_b")
-        return both.mapInArrow(partial(_verify, percent=percent), "a long, b long")
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs that overlap enough. Only the texts that they name are read for their whole sets."""
+        pairs = write_and_read(pairs, f"{folder}/{name}-pairs")
+        wanted = classes.join(pairs.select(F.explode(F.array("a", "b")).alias("signature")).distinct(), "signature")
+        whole = texts.mapInArrow(partial(_sets, size=size, wanted=filter_of(wanted.select("least"), name)),
+                                 "signature long, shingles binary")
+        whole = write_and_read(whole.dropDuplicates(["signature"]), f"{folder}/{name}-sets")
+        both = pairs.join(whole.toDF("a", "set_a"), "a").join(whole.toDF("b", "set_b"), "b")
+        both = both.select("a", "b", "set_a", "set_b").mapInArrow(partial(_verify, percent=percent), "a long, b long")
+        return write_and_read(both, f"{folder}/{name}-links")
 
     # One comparison per class: the class that has most of its prefix shingles furthest in front.
     centre = places.groupBy("token").agg(F.min(F.struct("i", "signature", "n")).alias("c"), F.count("*").alias("k"))
@@ -230,7 +232,7 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     central = (places.join(centre, "token").where((F.col("signature") != F.col("b")) & _within_bounds(percent))
                .groupBy(F.col("signature").alias("a"), "b").count()
                .groupBy("a").agg(F.max(F.struct("count", "b")).alias("best")).select("a", "best.b"))
-    central = write_and_read(linked(central), f"{folder}/central")
+    central = linked(central, "central")
     merged = connected_components(central, "a", "b")
 
     # Whatever may still join two groups: per shingle, classes outside the central group against all classes.
@@ -249,7 +251,7 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             .where((F.col("ca") != F.col("cb")) & ((F.col("cb") == F.col("main")) | (F.col("a") < F.col("b")))
                    & _within_bounds(percent))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = central.union(write_and_read(linked(rest), f"{folder}/rest"))
+    links = central.union(linked(rest, "rest"))
 
     grouped_classes = classes.join(connected_components(links, "a", "b").withColumnRenamed("node", "signature"), "signature", "left")
     named = grouped_classes.withColumn("component", F.coalesce("component", "signature"))
