@@ -38,6 +38,8 @@ from depotflow.session import run_folder, write_and_read
 COUNTERS = 1 << 20
 FILTER_BITS = 1 << 25
 SUFFIX_PARTS = 32
+#: Tasks that fill a filter; each makes one of full size.
+FILTER_TASKS = 24
 _HASH_BITS = np.uint64(40)
 
 
@@ -201,7 +203,7 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     def filter_of(values: DataFrame, name: str):
         """A broadcast filter of fixed size; it lets through every value, and some others that joins drop later."""
-        bits = write_and_read(values.mapInArrow(_filter_bits, "bits binary"), f"{folder}/{name}-filter")
+        bits = write_and_read(values.coalesce(FILTER_TASKS).mapInArrow(_filter_bits, "bits binary"), f"{folder}/{name}-filter")
         return spark.sparkContext.broadcast(_merged(bits, np.uint8, np.bitwise_or, FILTER_BITS >> 3))
 
     prefixes = texts.mapInArrow(partial(_prefixes, size=size, percent=percent, counters=counters),
@@ -221,7 +223,7 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         wanted = classes.join(pairs.select(F.explode(F.array("a", "b")).alias("signature")).distinct(), "signature")
         whole = texts.mapInArrow(partial(_sets, size=size, wanted=filter_of(wanted.select("least"), name)),
                                  "signature long, shingles binary")
-        whole = write_and_read(whole.dropDuplicates(["signature"]), f"{folder}/{name}-sets")
+        whole = whole.dropDuplicates(["signature"])  # one exchange by signature, which both joins read
         both = pairs.join(whole.toDF("a", "set_a"), "a").join(whole.toDF("b", "set_b"), "b")
         both = both.select("a", "b", "set_a", "set_b").mapInArrow(partial(_verify, percent=percent), "a long, b long")
         return write_and_read(both, f"{folder}/{name}-links")
