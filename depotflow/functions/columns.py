@@ -22,7 +22,7 @@ DAY_FIRST_PATTERN = "dd.MM.yyyy HH:mm:ss"
 BRANCH_ACTIVE = "Действующий"
 BRANCH_CLOSED = "Закрытый"
 # Lower-case GUID text, 8-4-4-4-12 hex digits.
-GUID_PATTERN = "^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+GUID_PATTERN = "^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\\z"
 
 
 def _col(c) -> Column:

@@ -7,7 +7,6 @@ The source tables are views named after the tables. The Spark plans in
 from __future__ import annotations
 
 from depotflow.params import DEFAULT_DIVISIONS
-from depotflow.sql import load_sql
 
 _DIVISIONS = ", ".join(str(d) for d in DEFAULT_DIVISIONS)
 
@@ -28,9 +27,6 @@ def _date(col: str) -> str:
     return f"CAST(strptime(substr(CAST({col} AS VARCHAR), 1, 8), '%Y%m%d') AS DATE)"
 
 
-# The 26-column branch dimension of the configured divisions.
-BRANCH_DIMENSION_SQL = load_sql("plans", "branch_dimension")
-
 # Territory rows of the configured divisions.
 DIVISION_TERRITORIES_SQL = f"SELECT * FROM territories WHERE id2 IN ({_DIVISIONS})"
 
@@ -74,10 +70,3 @@ _LIMITS = [
 ]
 _GUID_RE = "^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
 
-# Breaches of the dimension's declared column limits, one row per limited column.
-BRANCH_DIMENSION_LIMITS_SQL = "WITH d AS (" + BRANCH_DIMENSION_SQL + ")\n" + "\nUNION ALL\n".join(
-    [f"SELECT '{c}' AS column_name, CAST({n} AS INTEGER) AS limit_chars, "
-     f"CAST(count(*) FILTER (WHERE length({c}) > {n}) AS BIGINT) AS bad_rows FROM d" for c, n in _LIMITS]
-    + [f"SELECT '{c}', CAST(36 AS INTEGER), CAST(count(*) FILTER (WHERE {c} IS NOT NULL AND NOT regexp_matches({c}, '{_GUID_RE}')) AS BIGINT) FROM d"
-       for c in ("source_id", "city_source_id")]
-)

@@ -7,7 +7,6 @@ exact serial and product.
 
 from __future__ import annotations
 
-from depotflow.plans.report_sql import DEFECTIVE_STOCK_REPORT_SQL
 
 _VALID = ("(http_status BETWEEN 200 AND 299 AND coalesce(CASE WHEN json_valid(body) "
           "THEN json_type(CASE WHEN json_valid(body) THEN body END) = 'ARRAY' END, false))")
@@ -45,59 +44,7 @@ SELECT nomenclature_id, sn, supplier_id FROM ({REPLY_ANSWER_ROWS_SQL}) r
 WHERE nomenclature_id IS NOT NULL AND sn IS NOT NULL AND supplier_id IS NOT NULL
 """
 
-# Report rows left-joined to the usable answers, with the answer's keys.
-REPORT_WITH_ANSWERS_SQL = f"""
-SELECT r.load_date, r.product, r.nomenclatureguid, r.serialnumber, r.code, r.doc_op, r.date_doc_op, r.doc_sog,
-       r.date_doc_sog, r.time_since_last_status, r.sum_with_out_vat, a.supplier_id AS supplier_uuid,
-       r.storehouse, r.date_osnt, a.nomenclature_id AS answer_nomenclature_id, a.sn AS answer_sn
-FROM ({DEFECTIVE_STOCK_REPORT_SQL}) r
-LEFT JOIN ({_USABLE}) a ON r.serialnumber = a.sn AND r.nomenclatureguid = a.nomenclature_id
-"""
-
-# The supplier fact: the report plus supplier_uuid.
-SUPPLIER_FACT_SQL = f"""
-SELECT load_date, product, nomenclatureguid, serialnumber, code, doc_op, date_doc_op, doc_sog, date_doc_sog,
-       time_since_last_status, sum_with_out_vat, supplier_uuid, storehouse, date_osnt
-FROM ({REPORT_WITH_ANSWERS_SQL}) m
-"""
-
-# Fact rows without a supplier, with the first reason that applies.
-FACT_ROWS_WITHOUT_SUPPLIER_SQL = f"""
-WITH f AS ({SUPPLIER_FACT_SQL}), a AS ({REPLY_ANSWER_ROWS_SQL})
-SELECT load_date, product, nomenclatureguid, serialnumber, storehouse, sum_with_out_vat,
-       CASE WHEN serialnumber IS NULL THEN 'no_serial'
-            WHEN EXISTS (SELECT 1 FROM a WHERE a.nomenclature_id = f.nomenclatureguid AND a.sn = f.serialnumber
-                         AND a.supplier_id IS NULL) THEN 'incomplete_answer'
-            WHEN EXISTS (SELECT 1 FROM a WHERE a.nomenclature_id = f.nomenclatureguid
-                         AND lower(a.sn) = lower(f.serialnumber) AND a.supplier_id IS NOT NULL) THEN 'serial_case_differs'
-            ELSE 'no_answer' END AS reason
-FROM f WHERE supplier_uuid IS NULL
-"""
 
 _GUID_RE = "^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
 
-# Breaches of the fact's declared limits, one row per column and rule.
-SUPPLIER_FACT_LIMITS_SQL = f"""
-WITH f AS ({SUPPLIER_FACT_SQL})
-SELECT 'product' AS column_name, 'max_length_150' AS rule, CAST(count(*) FILTER (WHERE length(product) > 150) AS BIGINT) AS bad_rows FROM f
-UNION ALL SELECT 'code', 'max_length_7', CAST(count(*) FILTER (WHERE length(code) > 7) AS BIGINT) FROM f
-UNION ALL SELECT 'storehouse', 'max_length_80', CAST(count(*) FILTER (WHERE length(storehouse) > 80) AS BIGINT) FROM f
-UNION ALL SELECT 'nomenclatureguid', 'guid', CAST(count(*) FILTER (WHERE nomenclatureguid IS NOT NULL AND NOT regexp_matches(nomenclatureguid, '{_GUID_RE}')) AS BIGINT) FROM f
-UNION ALL SELECT 'supplier_uuid', 'guid', CAST(count(*) FILTER (WHERE supplier_uuid IS NOT NULL AND NOT regexp_matches(supplier_uuid, '{_GUID_RE}')) AS BIGINT) FROM f
-UNION ALL SELECT 'time_since_last_status', 'integer', CAST(count(*) FILTER (WHERE time_since_last_status <> floor(time_since_last_status)) AS BIGINT) FROM f
-"""
-
-_KEYS = f"""
-SELECT DISTINCT CAST(nomenclatureguid AS VARCHAR) AS nomenclature_guid, serialnumber AS serial_number
-FROM ({DEFECTIVE_STOCK_REPORT_SQL}) r WHERE serialnumber IS NOT NULL
-"""
 
-# Answers of the stand-in service: every key whose serial does not end in '0',
-# with the MD5 of the serial as GUID text.
-STAND_IN_LOOKUP_ANSWERS_SQL = f"""
-SELECT nomenclature_guid AS nomenclature_id, serial_number AS sn,
-       substr(md5(serial_number), 1, 8) || '-' || substr(md5(serial_number), 9, 4) || '-' ||
-       substr(md5(serial_number), 13, 4) || '-' || substr(md5(serial_number), 17, 4) || '-' ||
-       substr(md5(serial_number), 21, 12) AS supplier_id
-FROM ({_KEYS}) k WHERE NOT suffix(serial_number, '0')
-"""

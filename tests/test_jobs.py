@@ -55,7 +55,7 @@ def test_failed_batches_are_reported_and_leave_suppliers_empty(spark, sf0001, sc
     run = run_supplier_fact(spark, src, DEFAULT_REPORT, target, run_id="r1", transport=AlwaysDown(),
                             lookup_interval_s=0.0)
     assert run.load.status == "loaded"
-    assert run.failed_batches == run.lookup_batches > 0 and run.failed_examples[0][1] == 500
+    assert run.failed_batches == run.lookup_batches > 0 and run.calls.where("NOT ok AND http_status = 500").count() == run.failed_batches
     assert target.read().where(F.col("supplier_uuid").isNotNull()).count() == 0
 
 
