@@ -102,17 +102,17 @@ def _prefixes(batches: Iterator[pa.RecordBatch], size: int, percent: int, counte
             yield pa.RecordBatch.from_arrays([pa.array(tokens), pa.array(owners)], names=["token", "signature"])
 
 
-def _slot(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def slot_of(values: np.ndarray, n_bits: int = FILTER_BITS) -> tuple[np.ndarray, np.ndarray]:
     """Where a filter keeps each value: the byte, and the bit in it."""
-    slot = mix(values.view(np.uint64)) & np.uint64(FILTER_BITS - 1)
+    slot = mix(values.view(np.uint64)) & np.uint64(n_bits - 1)
     return (slot >> np.uint64(3)).view(np.int64), np.uint8(1) << (slot & np.uint64(7)).astype(np.uint8)
 
 
-def _filter_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def filter_bits(batches: Iterator[pa.RecordBatch], n_bits: int = FILTER_BITS) -> Iterator[pa.RecordBatch]:
     """One task's part of a filter of fixed size over all values of the first column."""
-    bits = np.zeros(FILTER_BITS >> 3, np.uint8)
+    bits = np.zeros(n_bits >> 3, np.uint8)
     for batch in batches:
-        np.bitwise_or.at(bits, *_slot(batch.column(0).drop_null().to_numpy()))
+        np.bitwise_or.at(bits, *slot_of(batch.column(0).drop_null().to_numpy(), n_bits))
     yield pa.RecordBatch.from_arrays([pa.array([bits.tobytes()])], names=["bits"])
 
 
@@ -122,7 +122,7 @@ def _places(batches, size: int, percent: int, counters, shared) -> Iterator[pa.R
         parts = []
         for signature, s, keys in found:
             prefix = keys[: _prefix_length(len(s), percent)]
-            byte, bit = _slot(prefix)
+            byte, bit = slot_of(prefix)
             at = np.flatnonzero(shared.value[byte] & bit)
             parts.append((np.full(len(at), signature), np.full(len(at), len(s)), prefix[at].view(np.int64), at))
         if parts:
@@ -133,7 +133,7 @@ def _places(batches, size: int, percent: int, counters, shared) -> Iterator[pa.R
 def _sets(batches, size: int, wanted) -> Iterator[pa.RecordBatch]:
     """The whole shingle sets of the texts whose id may be wanted (or is null)."""
     for batch in batches:
-        byte, bit = _slot(batch.column(0).fill_null(0).to_numpy())
+        byte, bit = slot_of(batch.column(0).fill_null(0).to_numpy())
         keep = pa.array((wanted.value[byte] & bit) > 0)
         batch = batch.filter(pc.or_(keep, batch.column(0).is_null()))
         for rows in shingle_sets(batch.column(1), size):
@@ -142,7 +142,7 @@ def _sets(batches, size: int, wanted) -> Iterator[pa.RecordBatch]:
                 names=["signature", "shingles"])
 
 
-def _merged(rows: DataFrame, dtype, combine, size: int) -> np.ndarray:
+def merged_arrays(rows: DataFrame, dtype, combine, size: int) -> np.ndarray:
     """Combine equally long binary arrays, one per row, in a tree of tasks; the result has a fixed size."""
     def fold(part):
         total = None
@@ -199,12 +199,12 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         partial(_summaries, size=size), "id long, n long, signature long, counters binary"), f"{folder}/summaries")
     per_text = found.where("counters is null").select("id", "n", "signature")
     counters = spark.sparkContext.broadcast(
-        _merged(found.where("counters is not null").select("counters"), np.uint32, np.add, COUNTERS))
+        merged_arrays(found.where("counters is not null").select("counters"), np.uint32, np.add, COUNTERS))
 
     def filter_of(values: DataFrame, name: str):
         """A broadcast filter of fixed size; it lets through every value, and some others that joins drop later."""
-        bits = write_and_read(values.coalesce(FILTER_TASKS).mapInArrow(_filter_bits, "bits binary"), f"{folder}/{name}-filter")
-        return spark.sparkContext.broadcast(_merged(bits, np.uint8, np.bitwise_or, FILTER_BITS >> 3))
+        bits = write_and_read(values.coalesce(FILTER_TASKS).mapInArrow(filter_bits, "bits binary"), f"{folder}/{name}-filter")
+        return spark.sparkContext.broadcast(merged_arrays(bits, np.uint8, np.bitwise_or, FILTER_BITS >> 3))
 
     prefixes = texts.mapInArrow(partial(_prefixes, size=size, percent=percent, counters=counters),
                                 "token long, signature long")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from depotflow.llm.byte_bpe import encode_texts
 from depotflow.llm.fingerprints import compare_with_edits
+from depotflow.llm.katz import katz_scores
 from depotflow.llm.language_id import fold_of, predict_language, train_language_model
 from depotflow.llm.ngram_join import ngram_components
 from depotflow.llm.packing import pack_texts
@@ -72,3 +73,8 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, with that of a half-rewritten copy and the likeness to it and to the next document."""
     return compare_with_edits(_documents(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability by a word-pair model learned from six of seven folds; one is held out."""
+    return katz_scores(_documents(spark, data_dir), fold_of("doc_id", 7) == 2)
