@@ -3,6 +3,8 @@
 Word pairs seen at least twice keep a Good-Turing discounted share of their first word's
 count. What the discounts free goes to all other words in proportion to their
 own frequency, through one backoff weight per first word that makes its probabilities add up to one.
+Pairs are kept as pairs of word classes, 32 bits of each word's hash, so that one number holds a pair;
+the few words that share a class share its pairs in proportion to their own frequency.
 
 The log probability of a text is then a sum over the words and pairs in it, so
 the model is one table (item, what it adds), partitioned by item. Items that occur most
@@ -21,13 +23,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.llm.ngram_join import filter_bits, merged_arrays, slot_of
-from depotflow.llm.text_arrays import Block, blocks, mix, words
+from depotflow.llm.text_arrays import Block, blocks, words
 from depotflow.session import run_folder, write_and_read
 
 #: Hashes that stand for the end of a text and for the history of its first word.
 END, START = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 FILTER_BITS = 1 << 27
-FREQUENT = 500_000
+FREQUENT = 1_000_000
+#: What an item adds to a text: to its base score, to its score, and to its number of known words.
+ADDS = ("base", "score", "known")
+CLASS_OF_FIRST = np.uint64(0xFFFFFFFF00000000)
 LARGEST_DISCOUNTED = 5
 
 
@@ -45,7 +50,8 @@ def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _pair(before: np.ndarray, token: np.ndarray) -> np.ndarray:
-    return mix(before * np.uint64(0x9E3779B97F4A7C15) + token)
+    """One number for two words, from which the classes of both can be read again: 32 bits for each."""
+    return (before & CLASS_OF_FIRST) | (token >> np.uint64(32))
 
 
 def _count(batches: Iterator[pa.RecordBatch], pairs: bool) -> Iterator[pa.RecordBatch]:
@@ -57,17 +63,6 @@ def _count(batches: Iterator[pa.RecordBatch], pairs: bool) -> Iterator[pa.Record
             yield pa.RecordBatch.from_arrays([pa.array(items.view(np.int64)), pa.array(n)], names=["item", "n"])
 
 
-def _parts(batches: Iterator[pa.RecordBatch], kept) -> Iterator[pa.RecordBatch]:
-    """Pairs that the filter lets through, with their two words."""
-    for batch in batches:
-        for token, before, _ in map(_tokens, blocks(batch.column(0))):
-            pair, first = np.unique(_pair(before, token), return_index=True)
-            byte, bit = slot_of(pair, FILTER_BITS)
-            keep = (kept.value[byte] & bit) > 0
-            yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (pair[keep], before[first][keep], token[first][keep])],
-                                             names=["item", "before", "word"])
-
-
 def _score(batches: Iterator[pa.RecordBatch], frequent, kept) -> Iterator[pa.RecordBatch]:
     """Per text one row with what frequent items add, and one row for each other item that the model may have."""
     items, values = frequent.value
@@ -83,13 +78,26 @@ def _score(batches: Iterator[pa.RecordBatch], frequent, kept) -> Iterator[pa.Rec
             byte, bit = slot_of(found, FILTER_BITS)
             rest = np.flatnonzero(~hit & ((kept.value[byte] & bit) > 0))
             keys = batch.column(0).slice(block.first, n_texts)
-            size = len(rest)
+            own = pa.StructArray.from_arrays([pa.array(x, pa.float64()) for x in (np.diff(bounds), *sums)], names=["n_tokens", *ADDS])
             yield pa.RecordBatch.from_arrays([
                 pa.concat_arrays([keys, keys.take(pa.array(owner[rest]))]),
-                pa.array(np.concatenate((np.diff(bounds), np.zeros(size, np.int64)))),
-                pa.concat_arrays([pa.nulls(n_texts, pa.int64()), pa.array(found[rest].view(np.int64))]),
-                *(pa.array(np.concatenate((s, np.zeros(size)))) for s in sums)],
-                names=["key", "n_tokens", "item", "base", "score", "known"])
+                pa.concat_arrays([keys, pa.array(found[rest].view(np.int64))]),
+                pa.concat_arrays([own, pa.nulls(len(rest), own.type)])], names=["key", "item", "own"])
+
+
+def _most_frequent(model: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The items above the lowest count that at most ``FREQUENT`` items reach, sorted, with what they add."""
+    level = F.floor(F.log2("n") * 8)
+    room, lowest = FREQUENT, None
+    for row in sorted(model.groupBy(level.alias("level")).count().collect(), key=lambda r: -r["level"]):
+        room -= row["count"]
+        if room < 0:
+            break
+        lowest = row["level"]
+    rows = model.where(level >= lowest if lowest is not None else F.lit(False)).select("item", *ADDS).toArrow()
+    items = rows["item"].to_numpy().view(np.uint64)
+    order = np.argsort(items)
+    return items[order], np.array([rows[k].to_numpy()[order] for k in ADDS])
 
 
 def katz_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -124,37 +132,33 @@ def katz_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     seen = {r.n: r["count"] for r in pairs.where(F.col("n") <= LARGEST_DISCOUNTED + 1).groupBy("n").count().collect()}
     discounts = {r: min(0.95, max(0.2, (r + 1) * seen.get(r + 1, 0) / (r * seen[r]))) for r in seen if r <= LARGEST_DISCOUNTED}
     discount = F.coalesce(*(F.when(F.col("n") == r, F.lit(d)) for r, d in discounts.items()), F.lit(0.98))
-    split = training.mapInArrow(partial(_parts, kept=filter_of(pairs, "pair-filter")), "item long, before long, word long")
-    start = int(START.view(np.int64))
-    history = single.select(F.col("item").alias("before"), F.col("n").alias("of")).union(
+    first_class, second_class = F.shiftrightunsigned("item", 32), F.col("item").bitwiseAND(F.lit((1 << 32) - 1))
+    classes = single.groupBy(first_class.alias("class")).agg(F.sum("n").alias("of"), (F.sum(F.col("n") + 1) / room).alias("q"))
+    start = int(START) >> 32
+    history = classes.select(F.col("class").alias("before"), "of").union(
         spark.createDataFrame([(start, int(ends))], "before long, of long"))
-    shares = (pairs.join(split.distinct(), "item").join(single.select(F.col("item").alias("word"), F.col("n").alias("alone")), "word")
-              .join(history, "before")
-              .select("item", "before", "n", (discount * F.col("n") / F.col("of")).alias("p"), ((F.col("alone") + 1) / room).alias("q")))
-    shares = write_and_read(shares, f"{folder}/shares")
+    shares = write_and_read(
+        pairs.withColumns({"before": first_class, "class": second_class}).join(classes.select("class", "q"), "class").join(history, "before")
+        .select("item", "before", "n", (discount * F.col("n") / F.col("of")).alias("p"), "q"), f"{folder}/shares")
     left = write_and_read(shares.groupBy("before").agg(F.log10((1 - F.sum("p")) / (1 - F.sum("q"))).alias("weight")), f"{folder}/weights")
     first = left.where(F.col("before") == start).first()
     model = write_and_read(
-        single.join(left.withColumnRenamed("before", "item"), "item", "left").select(
+        single.withColumn("before", first_class).join(left, "before", "left").select(
             "item", "n", F.log10(F.col("n") + 1).alias("base"),
             (F.log10(F.col("n") + 1) + F.coalesce("weight", F.lit(0.0))).alias("score"), F.lit(1.0).alias("known"))
         .union(shares.join(left, "before").select(
             "item", "n", F.lit(0.0), F.log10("p") - F.log10("q") - F.col("weight"), F.lit(0.0))), f"{folder}/model")
 
-    rows = sorted(model.orderBy(F.desc("n"), "item").limit(FREQUENT).collect(), key=lambda r: r["item"] % (1 << 64))
-    frequent = (np.array([r["item"] for r in rows], np.int64).view(np.uint64), np.array([[r[k] for r in rows] for k in ("base", "score", "known")]))
     keyed = texts.select(F.xxhash64("id", "text").alias("key"), "text")
-    found = write_and_read(keyed.mapInArrow(
-        partial(_score, frequent=spark.sparkContext.broadcast(frequent), kept=filter_of(model, "model-filter")),
-        "key long, n_tokens long, item long, base double, score double, known double"), f"{folder}/found")
-    rest = (found.where("item IS NOT NULL").groupBy("key", "item").agg(F.count("*").alias("times"))
-            .join(model.select("item", "base", "score", "known"), "item")
-            .select("key", *((F.col("times") * F.col(k)).alias(k) for k in ("base", "score", "known"))))
-    own = found.where("item IS NULL")
-    per_text = own.select("key", "base", "score", "known", "n_tokens", F.lit(1).alias("rows")).union(
-        rest.select("key", "base", "score", "known", F.lit(0), F.lit(0))).groupBy("key").agg(
-        *(F.sum(k).alias(k) for k in ("base", "score", "known", "n_tokens", "rows")))
-    n_tokens = (F.col("n_tokens") / F.col("rows")).cast("long")
+    found = keyed.mapInArrow(
+        partial(_score, frequent=spark.sparkContext.broadcast(_most_frequent(model)), kept=filter_of(model, "model-filter")),
+        "key long, item long, own struct<n_tokens double, base double, score double, known double>")
+    # A text's own row has no item to look up: its key stands there, only to spread these rows.
+    is_own = F.col("own").isNotNull()
+    per_text = (found.join(model.select("item", *ADDS), "item", "left").groupBy("key").agg(
+        F.sum("own.n_tokens").alias("n_tokens"), F.count("own").alias("rows"),
+        *(F.sum(F.when(is_own, F.col(f"own.{k}")).otherwise(F.coalesce(F.col(k), F.lit(0.0)))).alias(k) for k in ADDS)))
+    n_tokens = F.round(F.col("n_tokens") / F.col("rows")).cast("long")
     unknown = n_tokens * F.lit(-float(np.log10(room)))
     return (texts.select("id", "held_out", F.xxhash64("id", "text").alias("key")).join(per_text, "key")
             .select(F.col("id").alias(id_col), "held_out", n_tokens.alias("n_tokens"),
