@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ANSWER_FIELDS = ["NomenclatureID", "SN", "SupplierID"]
-ANSWER_SCHEMA = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in ANSWER_FIELDS]))
+ANSWER_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in ANSWER_FIELDS])
 
 
 def request_bodies(batched: DataFrame, guid_col: str = "nomenclature_guid", serial_col: str = "serial_number") -> DataFrame:
@@ -35,9 +35,21 @@ def is_success(status) -> Column:
 
 
 def is_json_array(body) -> Column:
-    """True for a complete, valid JSON array (an object or truncated text is not)."""
+    """True for exactly one complete, valid JSON array, false for anything else, null included.
+
+    Spark's parser stops at the end of the first value. The body is therefore
+    read as the element of an outer array, with and without another element
+    after it: only a body that is one whole value gives lengths 2 and 1.
+    """
     b = F.col(body) if isinstance(body, str) else body
-    return F.ltrim(b).startswith("[") & F.json_array_length(b).isNotNull()
+    alone = F.json_array_length(F.concat(F.lit("["), b, F.lit("]")))
+    followed = F.json_array_length(F.concat(F.lit("["), b, F.lit(",0]")))
+    return F.coalesce(b.rlike(r"\A[ \t\r\n]*\[") & (alone == 1) & (followed == 2), F.lit(False))
+
+
+def is_usable(status, body) -> Column:
+    """True for a successful reply whose body is a JSON array."""
+    return F.coalesce(is_success(status), F.lit(False)) & is_json_array(body)
 
 
 def answers(replies: DataFrame, status: str = "http_status", body: str = "body",
@@ -45,11 +57,13 @@ def answers(replies: DataFrame, status: str = "http_status", body: str = "body",
     """One row per element of every successful reply whose body is a valid JSON array.
 
     Columns: ``keep`` columns, ``element_index``, ``nomenclature_id``, ``sn``
-    and ``supplier_id``, exactly as sent; a missing or null field is null.
+    and ``supplier_id``, exactly as sent; a missing or null field is null,
+    and so are all fields of an element that is not an object.
     """
-    ok = replies.where(is_success(status) & F.col(body).isNotNull() & is_json_array(body))
+    ok = replies.where(is_usable(status, body))
     return (
-        ok.select(*keep, F.posexplode(F.from_json(F.col(body), ANSWER_SCHEMA)).alias("element_index", "a"))
+        ok.select(*keep, F.posexplode(F.from_json(F.col(body), T.ArrayType(T.StringType()))).alias("element_index", "element"))
+        .select(*keep, "element_index", F.from_json("element", ANSWER_SCHEMA).alias("a"))
         .select(*keep, F.col("element_index").cast("int"),
                 F.col("a.NomenclatureID").alias("nomenclature_id"),
                 F.col("a.SN").alias("sn"),
@@ -68,7 +82,7 @@ def reply_failures(replies: DataFrame, status: str = "http_status", body: str =
     """
     b = F.col(body)
     reason = (
-        F.when(~is_success(status), "http_status")
+        F.when(~F.coalesce(is_success(status), F.lit(False)), "http_status")
         .when(b.isNull() | (b == ""), "empty")
         .when(~is_json_array(body), "bad_json")
     )

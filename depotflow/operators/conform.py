@@ -9,6 +9,8 @@ the staged rows however many rules there are.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -91,34 +93,17 @@ def violations(df: DataFrame, spec: TableSpec) -> DataFrame:
     return counted.selectExpr(f"stack({len(rs)}, {stack_args}) AS (column_name, rule, limit_chars, bad_rows)")
 
 
-def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Select the spec's columns in target order, cast to the declared types."""
-    return df.select([F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns])
-
-
-def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
-    """Key values that are null or occur more than once, with their row count ``n``.
+def duplicate_keys(df: DataFrame, *key: str) -> DataFrame:
+    """Values of the whole key that have a null or occur more than once, with their row count ``n``.
 
     A partial count per task precedes the shuffle, so a hot key costs one
     row per task, not one row per occurrence.
     """
     return (
-        df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col(key).isNull() | (F.col("n") > 1))
+        df.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+        .where((F.col("n") > 1) | reduce(or_, (F.col(k).isNull() for k in key)))
     )
 
 
 class ValidationError(Exception):
     """Raised when staged rows break a declared rule; the target is left unchanged."""
-
-
-def assert_valid(df: DataFrame, spec: TableSpec) -> None:
-    """Fail when any rule or the primary key of ``spec`` is broken."""
-    bad = violations(df, spec).where(F.col("bad_rows") > 0).collect() if rules(spec) else []
-    if bad:
-        detail = ", ".join(f"{r.column_name}:{r.rule}={r.bad_rows}" for r in bad)
-        raise ValidationError(f"rows break declared limits: {detail}")
-    for key in spec.primary_key:
-        dup = duplicate_keys(df, key).limit(5).collect()
-        if dup:
-            raise ValidationError(f"primary key {key} is null or repeated: {[tuple(r) for r in dup]}")

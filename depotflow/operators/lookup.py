@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from depotflow.functions.messages import answers, request_bodies
+from depotflow.functions.messages import answers, is_usable, request_bodies
 from depotflow.operators.keys import batch_keys
 from depotflow.params import LOOKUP_LANES
 from depotflow.sources.files import committed
@@ -107,6 +107,13 @@ def _retryable(status: int | None) -> bool:
     return status is None or status == 429 or status >= 500
 
 
+def _is_array(text: str | None) -> bool:
+    try:
+        return isinstance(json.loads(text or ""), list)
+    except ValueError:
+        return False
+
+
 class _Pacer:
     """Waits for lane ``lane``'s next free slot on the global schedule starting at ``t0``."""
 
@@ -148,10 +155,13 @@ def call_batches(transport, interval_s: float, lanes: int, timeout_s: float, max
                         error = None
                     except Exception as e:
                         status, text, error = None, None, f"{type(e).__name__}: {e}"
-                    if not _retryable(status):
+                    if status == 204:
+                        text = "[]"
+                    cut_off = status is not None and 200 <= status <= 299 and not _is_array(text)
+                    if cut_off:
+                        error = "the reply is not a JSON array"
+                    if not cut_off and not _retryable(status):
                         break
-                if status == 204:
-                    text = "[]"
                 out.append((int(batch_id), int(n_keys), status, attempts, error, text, body))
             yield pd.DataFrame(out, columns=[f.name for f in CALL_SCHEMA.fields])
 
@@ -173,17 +183,15 @@ class LookupResult:
         """
         per_batch = answers(self.calls, keep=("batch_id",)).groupBy("batch_id").agg(
             F.count(F.lit(1)).cast("int").alias("answered"))
-        ok = (F.col("http_status").isNotNull() & (F.col("http_status") >= 200) & (F.col("http_status") <= 299))
         return (
             self.calls.join(per_batch, "batch_id", "left")
             .select("batch_id", "n_keys", "http_status", "attempts", "error",
-                    F.coalesce(F.col("answered"), F.lit(0)).alias("answered"), ok.alias("ok"))
+                    F.coalesce(F.col("answered"), F.lit(0)).alias("answered"), is_usable("http_status", "body").alias("ok"))
         )
 
     def failed_batches(self) -> DataFrame:
-        """Batches without a usable answer (transport error or non-2xx status)."""
-        return self.calls.where(F.col("http_status").isNull() | (F.col("http_status") < 200)
-                                | (F.col("http_status") > 299))
+        """Batches without a usable answer: transport error, non-2xx status, or a body that is no JSON array."""
+        return self.calls.where(~is_usable("http_status", "body"))
 
 
 def batched_lookup(spark: SparkSession, keys: DataFrame, transport, staging_path: str, batch_size: int = 100,
@@ -211,10 +219,11 @@ def batched_lookup(spark: SparkSession, keys: DataFrame, transport, staging_path
 
 def _send(bodies: DataFrame, transport, interval_s: float, lanes: int, timeout_s: float, max_attempts: int,
           backoff_s: float) -> DataFrame:
-    lane = F.pmod(F.xxhash64("batch_id"), F.lit(lanes)).cast("int")
+    """Call the service for every body; batches are dealt in turn to the lanes, and each lane is one task."""
+    lane = F.pmod("batch_id", F.lit(lanes)).cast("int")
     t0 = time.time()
     return (
-        bodies.withColumn("_lane", lane).repartition(lanes, "_lane").sortWithinPartitions("batch_id")
+        bodies.withColumn("_lane", lane).repartitionById(lanes, "_lane").sortWithinPartitions("batch_id")
         .mapInPandas(call_batches(transport, interval_s, lanes, timeout_s, max_attempts, backoff_s, t0), CALL_SCHEMA)
     )
 

@@ -83,7 +83,7 @@ def limit_violations(dimension: DataFrame) -> DataFrame:
 def run_dim_branch(spark: SparkSession, sources, target, divisions: Iterable[int], *, run_id: str,
                    retries: int = 1, retry_wait_s: float = 60.0, on_step=None) -> LoadResult:
     """Stage, validate and publish the dimension by full refresh; retry a failed attempt once."""
-    attempt = 0
+    attempt, divisions = 0, list(divisions)
     while True:
         try:
             return _attempt(spark, sources, target, divisions, run_id, on_step)
@@ -95,7 +95,7 @@ def run_dim_branch(spark: SparkSession, sources, target, divisions: Iterable[int
 
 
 def _attempt(spark, sources, target, divisions, run_id, on_step) -> LoadResult:
-    folder = run_folder(spark, "dim_branch", run_id)
+    folder = run_folder(spark, "dim_branch", run_id, target.name, sources.data_dir, sorted(divisions))
     extract_path = f"{folder}/extract"
     if not files.committed(spark, extract_path):
         build(sources, divisions).write.mode("overwrite").parquet(extract_path)
@@ -105,10 +105,3 @@ def _attempt(spark, sources, target, divisions, run_id, on_step) -> LoadResult:
     result = load(target, extract, mode=FULL_REFRESH, run_id=run_id, on_step=on_step)
     files.delete(spark, folder)
     return result
-
-
-def check_rows(dimension: DataFrame) -> None:
-    """Fail when any declared limit or the ``id_branch`` key is broken."""
-    bad = limit_violations(dimension).where(F.col("bad_rows") > 0).collect()
-    if bad:
-        raise ValueError(f"dimension rows break limits: {[tuple(r) for r in bad]}")

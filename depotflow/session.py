@@ -9,6 +9,7 @@ because a machine-local folder would not survive the loss of an executor.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -33,9 +34,16 @@ def staging_root(spark: SparkSession) -> str:
     return root
 
 
-def run_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
-    """A folder for one run of ``job``; a repeated ``run_id`` names the same folder (resume)."""
-    return f"{staging_root(spark)}/depotflow/{job}/{run_id or uuid.uuid4().hex}"
+def run_folder(spark: SparkSession, job: str, run_id: str | None = None, *inputs) -> str:
+    """A folder for one run of ``job``; a repeated ``run_id`` with equal ``inputs`` names the same folder (resume).
+
+    ``inputs`` are what the run works on (target, source folder, parameters), so
+    that runs for different inputs never share staged data.
+    """
+    name = run_id or uuid.uuid4().hex
+    if inputs:
+        name += "-" + hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]
+    return f"{staging_root(spark)}/depotflow/{job}/{name}"
 
 
 def write_and_read(df, path: str):

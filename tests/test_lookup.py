@@ -150,3 +150,38 @@ def test_call_status_of_failed_batches(spark, scratch_dir):
     status = result.call_status().collect()
     assert sorted(r.n_keys for r in status) == [50, 100, 100]
     assert all(r.http_status == 503 and r.attempts == 2 and r.answered == 0 and not r.ok for r in status)
+
+
+def test_cut_off_reply_is_retried_and_reported(spark, scratch_dir):
+    # A reply made up for the test: its JSON ends in the middle.
+    out = run(Scripted([(200, '[{"SN": "s'), (200, "[]")]))
+    assert out.loc[0, "attempts"] == 2 and out.loc[0, "error"] is None
+    keys = spark.createDataFrame([("p", "s1")], "nomenclature_guid string, serial_number string")
+    result = batched_lookup(spark, keys, Scripted([(200, '[{"SN": "s')]), f"{scratch_dir}/answers", interval_s=0.0, backoff_s=0.0)
+    assert [(r.ok, r.attempts) for r in result.call_status().collect()] == [(False, 3)] and result.failed_batches().count() == 1
+
+
+def test_each_lane_is_one_task_with_an_equal_share(spark):
+    from pyspark.sql import functions as F
+    from depotflow.operators.lookup import _send
+
+    class SaysItsTask:
+        def __call__(self, body, timeout_s=None):
+            from pyspark import TaskContext
+            return 200, f"[{TaskContext.get().partitionId()}]"
+
+    bodies = spark.range(20).select(F.col("id").alias("batch_id"), F.lit(1).alias("n_keys"), F.lit("{}").alias("body"))
+    for lanes in (1, 2, 4, 8):
+        shares = [r["count"] for r in _send(bodies, SaysItsTask(), 0.0, lanes, 1.0, 1, 0.0).groupBy("body").count().collect()]
+        assert len(shares) == lanes and max(shares) - min(shares) <= 1
+
+
+def test_replies_must_be_exactly_one_array(spark):
+    from depotflow.functions.messages import answers, reply_failures
+    # Replies made up for the test.
+    good = '[{"NomenclatureID": "p", "SN": "s", "SupplierID": "x"}]'
+    bodies = [good, "\n " + good, good + " more", good + "]", good + "," + good, good[:-3], '{"SN": "s"}', "[]", "[5, " + good[1:], None, good + ",0] x"]
+    replies = spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "reply_id int, http_status int, body string")
+    assert sorted((r.reply_id, r.element_index, r.sn) for r in answers(replies).collect() if r.sn) == [(0, 0, "s"), (1, 0, "s"), (8, 1, "s")]
+    failed = {(r.reply_id, r.reason) for r in reply_failures(replies).collect()}
+    assert failed == {(i, "bad_json") for i in (2, 3, 4, 5, 6, 10)} | {(8, "missing_field"), (9, "empty")}
