@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.llm.text_arrays import Block, blocks, distinct, mix, span_hashes, words
-from depotflow.llm.weak_labels import ABSTAIN, vote_posteriors
+from depotflow.llm.weak_labels import ABSTAIN, fault_posteriors
 from depotflow.session import run_folder, write_and_read
 
 _MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_small", "n_shouts",
-             "n_lines", "n_runs"]
+             "n_lines", "n_runs", "n_attached", "n_stacked"]
 
 
 def char_flags(*chars: str) -> np.ndarray:
@@ -78,9 +78,16 @@ def measure_block(block: Block) -> list[np.ndarray]:
         for k in range(3):
             covered[twice + k] = True
         runs[1:] = (h[1:] == h[:-1]) & (owner[1:] == owner[:-1])
-    return [n_words, np.diff(letters[found.bounds]), count_between(_SYMBOLS[data], bounds), n_dup,
+
+    # Symbols right behind a word, and symbols right behind another symbol; those between table cells are neither.
+    symbols = _SYMBOLS[data]
+    after_symbol, after_space = np.zeros(len(data), bool), np.ones(len(data), bool)
+    after_symbol[1:], after_space[1:] = symbols[:-1], data[:-1] <= 32
+    after_symbol[bounds[:-1][n_words > 0]], after_space[bounds[:-1][n_words > 0]] = False, True
+    return [n_words, np.diff(letters[found.bounds]), count_between(symbols, bounds), n_dup,
             count_between(covered, found.bounds), count_between(_CAPITALS[data], bounds), count_between(_SMALL[data], bounds),
-            count_between(_SHOUTS[data], bounds), n_lines, count_between(runs, found.bounds)]
+            count_between(_SHOUTS[data], bounds), n_lines, count_between(runs, found.bounds),
+            count_between(symbols & ~after_symbol & ~after_space, bounds), count_between(symbols & after_symbol, bounds)]
 
 
 def _measures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,29 +98,36 @@ def _measures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              names=["id", *_MEASURES])
 
 
+def _vote(value: Column, bad: float, good: float) -> Column:
+    """0 from ``bad`` on, 1 up to ``good``, and no vote between them."""
+    return F.when(value >= bad, 0).when(value <= good, 1).otherwise(ABSTAIN)
+
+
 def _votes() -> list[Column]:
-    """Each rule looks for one kind of bad text: it votes 0 when it finds it, and knows nothing of the others."""
+    """Each rule looks for one kind of fault: it votes 0 when it finds it and 1 when the text is clearly free of it."""
     n = F.greatest("n_words", F.lit(1))
-    letters = F.greatest(F.col("n_capitals") + F.col("n_small"), F.lit(1))
-    found = [
-        F.col("n_symbols") / n >= 0.3,
-        F.col("n_repeat_words") / n >= 0.5,
-        F.col("n_runs") / n >= 0.2,
-        F.col("n_capitals") / letters >= 0.5,
-        F.col("n_shouts") / n >= 0.3,
-        F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)) >= 0.5,
-        ~(F.col("word_chars") / n).between(2, 15),
+    mean_length = F.col("word_chars") / n
+    return [
+        _vote(F.col("n_symbols") / n, 0.3, 0.05),
+        _vote(F.col("n_attached") / n, 0.3, 0.05),
+        _vote(F.col("n_stacked") / n, 0.3, 0.05),
+        _vote(F.col("n_repeat_words") / n, 0.5, 0.1),
+        _vote(F.col("n_runs") / n, 0.2, 0.02),
+        _vote(F.col("n_capitals") / F.greatest(F.col("n_capitals") + F.col("n_small"), F.lit(1)), 0.5, 0.15),
+        _vote(F.col("n_shouts") / n, 0.3, 0.02),
+        _vote(F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)), 0.5, 0.1),
+        F.when(~mean_length.between(2, 15), 0).when(mean_length.between(3, 12), 1).otherwise(ABSTAIN),
     ]
-    return [F.when(x, 0).otherwise(ABSTAIN) for x in found]
 
 
 def rule_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per input row: measures of its text, whether it fails the basic limits, its quality probability and ``kept``.
 
-    Seven rules vote on each text: symbols, repeated passages, words said again at once, capitals,
-    exclamation marks, repeated lines and word length. Expectation-maximisation over the counted vote
-    patterns of all rows learns how reliable each rule is; ``quality`` is the
-    resulting probability of a good text and 0.5 or more keeps it. A text of
+    Nine rules vote for or against each text: symbols, symbols attached to words, symbols in a row, repeated
+    passages, words said again at once, capitals, exclamation marks, repeated lines and word length.
+    Expectation-maximisation over the counted vote patterns of all rows learns how reliable each rule is and how
+    many texts are good, so one rule that the others contradict does not reject a text, such as a table with
+    its | signs. ``quality`` is the resulting probability of a good text and 0.5 or more keeps it. A text of
     fewer than 50 words, or with over half its words in repeated three-word windows, is
     never kept. Null and empty texts have no words, so they fail. Repeated rows are
     returned as often as they occur, an empty table gives an empty result, and other columns are ignored.
@@ -123,8 +137,8 @@ def rule_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     kind = dict(texts.dtypes)["id"]
     measured = texts.mapInArrow(_measures, f"id {kind}, " + ", ".join(f"{m} long" for m in _MEASURES))
     measured = write_and_read(measured.withColumn("votes", F.array(*_votes())), run_folder(spark, "quality-rules"))
-    counts = measured.groupBy("votes").count().collect()  # at most three to the seventh rows
-    quality = vote_posteriors([(tuple(r.votes), r["count"]) for r in counts])
+    counts = measured.groupBy("votes").count().collect()  # at most three to the ninth rows
+    quality = fault_posteriors([(tuple(r.votes), r["count"]) for r in counts])
     table = spark.createDataFrame([(list(v), p) for v, p in quality.items()], "votes array<int>, quality double")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (measured.join(F.broadcast(table), "votes", "left")

@@ -9,6 +9,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 
+import numpy as np
+
 ABSTAIN = 2
 
 
@@ -45,3 +47,32 @@ def vote_posteriors(patterns: Iterable[tuple[tuple[int, ...], int]], prior: floa
                 right = sum(count * p for count, p in cast)
                 accuracy[k, vote] = min((right + belief * n * trust) / (n * (1 + belief)), 1 - 1e-6)
     return posterior
+
+
+def fault_posteriors(patterns: Iterable[tuple[tuple[int, ...], int]], share: float = 0.8, finds: float = 0.3,
+                     errs: float = 0.02, belief: float = 10.0, rounds: int = 500) -> dict[tuple[int, ...], float]:
+    """The probability of class 1 for each vote pattern of labelers that each look for one kind of fault.
+
+    A labeler votes 0 where it finds its fault and 1 where the fault is clearly absent. Expectation-maximisation
+    learns the share of class 1 and, for each labeler, how often it votes 0 in either class. ``share``,
+    ``finds`` (class 0) and ``errs`` (class 1) are what is expected beforehand; they weigh as much as ``belief`` rows,
+    so counted votes soon outweigh them. A vote of 0 that all other labelers contradict says little,
+    and faults that are found together confirm each other. No patterns give an empty result.
+    """
+    patterns = [(tuple(votes), count) for votes, count in patterns]
+    if not patterns:
+        return {}
+    votes, n = np.array([v for v, _ in patterns]), np.array([count for _, count in patterns], float)
+    fault, clear = (votes == 0).astype(float), (votes == 1).astype(float)
+    prior, found, erred = share, np.full(votes.shape[1], finds), np.full(votes.shape[1], errs)
+    posterior = np.full(len(n), 2.0)
+    for _ in range(rounds):
+        odds = math.log(prior / (1 - prior)) + fault @ np.log(erred / found) + clear @ np.log((1 - erred) / (1 - found))
+        before, posterior = posterior, 1 / (1 + np.exp(-odds))
+        if np.abs(posterior - before).max() < 1e-6:
+            break
+        good, bad = n * posterior, n * (1 - posterior)
+        prior = (good.sum() + belief * share) / (n.sum() + belief)
+        erred = (good @ fault + belief * errs) / (good @ (fault + clear) + belief)
+        found = (bad @ fault + belief * finds) / (bad @ (fault + clear) + belief)
+    return dict(zip((v for v, _ in patterns), posterior.tolist()))

@@ -124,6 +124,17 @@ def test_quality_rules_measure_and_judge(spark, docs, texts, empty):
     assert rule_verdicts(empty).count() == 0
 
 
+def test_one_unreliable_rule_does_not_reject_a_text(spark):
+    # Made-up texts: prose, tables that only the symbol rule finds, and prose with signs stuck to every word.
+    rows = [(k, prose(k, 90)) for k in range(60)]
+    rows += [(100 + k, " | ".join(f"{w}{n}" for n, w in enumerate(prose(100 + k, 90).split()))) for k in range(6)]
+    rows += [(200 + k, " ".join(w + "***" for w in prose(200 + k, 90).split())) for k in range(6)]
+    kept = {r.doc_id for r in rule_verdicts(spark.createDataFrame(rows, "doc_id int, text string")).where("kept").collect()}
+    assert kept == {k for k, _ in rows if k < 200}
+    often = weak_labels.fault_posteriors([((1, 1, 1), 900), ((0, 1, 1), 80), ((1, 0, 0), 40)])
+    assert often[0, 1, 1] > 0.5 > often[1, 0, 0] and weak_labels.fault_posteriors([]) == {}
+
+
 def test_fingerprints_estimate_and_merge(docs, texts, empty):
     a, b = prose(1, 900), prose(1, 600)
     (x, y), (sa, sb) = fingerprints.sketches([a, b], 256), (shingle_set(a), shingle_set(b))
