@@ -1,6 +1,6 @@
 """Score texts with a word-pair language model with Katz backoff, counted over the whole corpus.
 
-Word pairs seen at least twice keep a Good-Turing discounted share of their first word's
+Every word pair seen, be it once, keeps a Good-Turing discounted share of its first word's
 count. What the discounts free goes to all other words in proportion to their
 own frequency, through one backoff weight per first word that makes its probabilities add up to one.
 Pairs are kept as pairs of word classes, 32 bits of each word's hash, so that one number holds a pair;
@@ -126,7 +126,7 @@ def katz_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     total, distinct, ends = single.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(
         F.sum(F.when(F.col("item") == int(END.view(np.int64)), F.col("n"))), F.lit(0))).first()
     room = float(total + distinct + 1)
-    pairs = write_and_read(counted(True).where("n >= 2"), f"{folder}/pairs")
+    pairs = write_and_read(counted(True), f"{folder}/pairs")
 
     # Good-Turing: a count r stands for r* = (r + 1) n(r + 1) / n(r); larger counts are taken as they are.
     seen = {r.n: r["count"] for r in pairs.where(F.col("n") <= LARGEST_DISCOUNTED + 1).groupBy("n").count().collect()}
@@ -139,7 +139,7 @@ def katz_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         spark.createDataFrame([(start, int(ends))], "before long, of long"))
     shares = write_and_read(
         pairs.withColumns({"before": first_class, "class": second_class}).join(classes.select("class", "q"), "class").join(history, "before")
-        .select("item", "before", "n", (discount * F.col("n") / F.col("of")).alias("p"), "q"), f"{folder}/shares")
+        .select("item", "n", (discount * F.col("n") / F.col("of")).alias("p"), "q"), f"{folder}/shares").withColumn("before", first_class)
     left = write_and_read(shares.groupBy("before").agg(F.log10((1 - F.sum("p")) / (1 - F.sum("q"))).alias("weight")), f"{folder}/weights")
     first = left.where(F.col("before") == start).first()
     model = write_and_read(

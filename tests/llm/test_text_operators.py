@@ -5,6 +5,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -219,3 +220,23 @@ def test_language_model_scores(docs, texts, empty):
             assert math.isclose(r.base_score, sum(math.log10((counts.get(w, 0) + 1) / room) for w in line), rel_tol=1e-9)
             assert (r.n_tokens, r.n_known) == (len(line), sum(w in counts for w in line)) and r.score < 0
     assert katz_scores(empty, F.lit(False)).count() == 0
+
+
+def test_pairs_seen_once_count_in_the_language_model(spark):
+    training = ["red fox runs home", "red fox sleeps", "old dog runs away", "red dog barks", "old dog sleeps"]
+    held_out = ["old dog barks", "barks dog old", "red fox runs away unseen words"]
+    lines = [["start", *line.split(), "end"] for line in training]
+    single, pairs = Counter(w for line in lines for w in line[1:]), Counter(p for line in lines for p in zip(line, line[1:]))
+    room, of, seen = sum(single.values()) + len(single) + 1, Counter(w for line in lines for w in line[:-1]), Counter(pairs.values())
+    share = {p: min(0.95, max(0.2, (n + 1) * seen[n + 1] / (n * seen[n]))) * n / of[p[0]] for p, n in pairs.items()}
+
+    def chance(a, b):
+        after = [p for p in pairs if p[0] == a]
+        left = (1 - sum(share[p] for p in after)) / (1 - sum((single[p[1]] + 1) / room for p in after))
+        return share.get((a, b), left * (single[b] + 1) / room)
+
+    table = spark.createDataFrame(list(enumerate(training + held_out)), "doc_id int, text string")
+    scores = {r.doc_id: r.score for r in katz_scores(table, F.col("doc_id") >= len(training)).collect()}
+    for k, text in enumerate(training + held_out):
+        line = ["start", *text.split(), "end"]
+        assert math.isclose(scores[k], sum(math.log10(chance(a, b)) for a, b in zip(line, line[1:])), rel_tol=1e-9)
