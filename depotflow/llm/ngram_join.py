@@ -16,13 +16,14 @@ How the work is spread:
   passages that many texts share come last, where they bring no comparisons.
 * A class is first compared with one central class it meets. Those links merge
   most of a large group of near copies; afterwards only pairs of classes that
-  are still in different groups are compared, which changes no component.
+  are still in different groups are compared, which changes no component. Whoever
+  needs the links themselves gets all of them from ``ngram_links``.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -181,16 +182,12 @@ def _within_bounds(percent: int):
             & (F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j")) >= needed))
 
 
-def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
-                     percent: int = 80) -> DataFrame:
-    """Per input row (id, n_shingles, component_id): its set size and the smallest id it is linked to.
+def _comparison(docs: DataFrame, id_col: str, text_col: str, size: int,
+                percent: int) -> tuple[DataFrame, DataFrame, DataFrame, str, Callable[[DataFrame, str], DataFrame]]:
+    """What every join of the texts starts from.
 
-    ``id_col`` holds integers. A null or wordless text has no shingles and links
-    with nothing; its component is its own id. A text of fewer than ``size`` words has one
-    shingle, the whole sequence. Repeated rows are returned as often as they
-    occur and equal texts share a component. A row with a null id belongs to the component
-    of its text but names none; alone, its component is null. An empty
-    table gives an empty result. Other columns are ignored. Sets are identified by 64-bit signatures.
+    The texts' sizes and signatures, the classes of equal sets, the places of shared prefix
+    shingles, the run's folder, and the check that keeps the pairs of classes that link.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "ngram-join")
@@ -215,7 +212,7 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         "signature long, n long, token long, i long")
     places = write_and_read(places.join(shared, "token").distinct(), f"{folder}/places")
 
-    classes = per_text.where("n > 0").groupBy("signature").agg(F.min("id").alias("least"))
+    classes = per_text.where("n > 0").groupBy("signature").agg(F.min("id").alias("least"), F.count("*").alias("rows"))
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs that overlap enough. Only the texts that they name are read for their whole sets."""
@@ -228,6 +225,22 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         both = both.select("a", "b", "set_a", "set_b").mapInArrow(partial(_verify, percent=percent), "a long, b long")
         return write_and_read(both, f"{folder}/{name}-links")
 
+    return per_text, classes, places, folder, linked
+
+
+def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
+                     percent: int = 80) -> DataFrame:
+    """Per input row (id, n_shingles, component_id): its set size and the smallest id it is linked to.
+
+    ``id_col`` holds integers. A null or wordless text has no shingles and links
+    with nothing; its component is its own id. A text of fewer than ``size`` words has one
+    shingle, the whole sequence. Repeated rows are returned as often as they
+    occur and equal texts share a component. A row with a null id belongs to the component
+    of its text but names none; alone, its component is null. An empty
+    table gives an empty result. Other columns are ignored. Sets are identified by 64-bit signatures.
+    """
+    per_text, classes, places, folder, linked = _comparison(docs, id_col, text_col, size, percent)
+
     # One comparison per class: the class that has most of its prefix shingles furthest in front.
     centre = places.groupBy("token").agg(F.min(F.struct("i", "signature", "n")).alias("c"), F.count("*").alias("k"))
     centre = centre.where("k > 1").select("token", F.col("c.i").alias("j"), F.col("c.signature").alias("b"), F.col("c.n").alias("m"))
@@ -264,6 +277,25 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                     F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id")))
 
 
+def ngram_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
+    """(a, b, n_a, n_b): every two different shingle sets that link, each named by the smallest id that has it.
+
+    ``n_a`` and ``n_b`` are the numbers of rows with either set, so that a link stands for ``n_a * n_b`` pairs of
+    rows; rows with equal sets link as well and are not listed. A set that only rows without an id have
+    is named null. All links are found, also those within one component, so the result can grow with the square of
+    a group's different texts; ``ngram_components`` does without most of them.
+    """
+    _, classes, places, _, linked = _comparison(docs, id_col, text_col, size, percent)
+    other = places.select("token", F.col("signature").alias("b"), F.col("n").alias("m"), F.col("i").alias("j"))
+    pairs = places.join(other, "token").where((F.col("signature") < F.col("b")) & _within_bounds(percent))
+    links = linked(pairs.select(F.col("signature").alias("a"), "b").distinct(), "all")
+    first, second = (classes.select(F.col("signature").alias(k), F.col("least").alias(f"id_{k}"), F.col("rows").alias(f"n_{k}")) for k in "ab")
+    swap = F.col("id_a") > F.col("id_b")
+    return links.join(first, "a").join(second, "b").select(
+        F.when(swap, F.col("id_b")).otherwise(F.col("id_a")).alias("a"), F.when(swap, F.col("id_a")).otherwise(F.col("id_b")).alias("b"),
+        F.when(swap, F.col("n_b")).otherwise(F.col("n_a")).alias("n_a"), F.when(swap, F.col("n_a")).otherwise(F.col("n_b")).alias("n_b"))
+
+
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """One row, that of the smallest id, of each group of near-duplicate texts, with all its columns.
 

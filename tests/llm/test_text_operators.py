@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from depotflow.llm import byte_bpe, fingerprints, weak_labels
 from depotflow.llm.katz import katz_scores
 from depotflow.llm.language_id import fold_of, keep_known_languages, predict_language, train_language_model
-from depotflow.llm.ngram_join import keep_one_of_each, ngram_components
+from depotflow.llm.ngram_join import keep_one_of_each, ngram_components, ngram_links
 from depotflow.llm.packing import pack_texts, plan_sequences
 from depotflow.llm.personal_data import find_personal_data, mask_personal_data, span_text
 from depotflow.llm.pretokens import encode_block, read_ranks
@@ -74,6 +74,17 @@ def test_near_duplicates_equal_all_pairs(docs, texts, empty):
     assert ngram_components(empty).count() == 0
 
 
+def test_all_links_within_a_group_are_found(spark):
+    base = prose(1, 120).split()
+    rows = [(k, " ".join(base[:10 * k] + [f"changed{k}"] + base[10 * k + 1:])) for k in range(1, 9)]
+    rows += [(20, rows[0][1]), (21, prose(9, 80)), (22, None)]
+    sets = {k: shingle_set(t) for k, t in rows if k != 20}
+    want = {(a, b, 1 + (a == 1), 1) for a in sets for b in sets
+            if a < b and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    found = [tuple(r) for r in ngram_links(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert len(want) == 28 and sorted(found) == sorted(want)
+
+
 def test_one_row_of_each_group_stays(docs):
     kept = keep_one_of_each(docs)
     assert kept.columns == docs.columns
