@@ -16,6 +16,7 @@ from depotflow.llm.packing import pack_texts
 from depotflow.llm.personal_data import KINDS, find_personal_data, span_text
 from depotflow.llm.quality_classifier import quality_scores, train_quality_model
 from depotflow.llm.quality_rules import rule_verdicts
+from depotflow.llm.url_reputation import page_is_bad, url_verdicts
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +79,9 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log probability by a word-pair model learned from six of seven folds; one is held out."""
     return katz_scores(_documents(spark, data_dir), fold_of("doc_id", 7) == 2)
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's host and path, the rule that fits it best, and whether it is allowed by rule or by its host's reputation."""
+    rules = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
+    return url_verdicts(spark.read.parquet(f"{data_dir}/pages.parquet"), rules, page_is_bad(F.col("url"), F.col("html")))
