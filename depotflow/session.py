@@ -9,6 +9,7 @@ because a machine-local folder would not survive the loss of an executor.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import tempfile
 import uuid
@@ -57,3 +58,13 @@ def write_and_read(df, path: str):
     """
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark remove the shuffle files of finished steps now.
+
+    Spark removes them once nothing refers to their plan, which it otherwise
+    notices only when the JVM next collects garbage; until then they fill disks.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
