@@ -6,16 +6,18 @@ own frequency, through one backoff weight per first word that makes its probabil
 Pairs are kept as pairs of word classes, 32 bits of each word's hash, so that one number holds a pair;
 the few words that share a class share its pairs in proportion to their own frequency.
 
-The log probability of a text is then a sum over the words and pairs in it, so
-the model is one table (item, what it adds), partitioned by item. Items that occur most
-often are sent to the tasks, a fixed number of them; a filter of fixed size
-drops pairs that the model does not have; the rest of a text's items meet the table in a join.
+The log probability of a text is then a sum over the words and pairs in it. Most of it is known where the
+text is read: the items that occur most often are sent to the tasks, a fixed number of them, and a pair of a training text
+that is not among those seen more often was seen just there, once. What is left of a text's items, picked by a filter,
+meets the table of the model in a join. The pairs themselves are shuffled and stored once.
+As long as all word classes fit in ``KNOWN_CLASSES``, tasks look them up in memory; beyond that they are joined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,16 +26,48 @@ from pyspark.sql import functions as F
 
 from depotflow.llm.ngram_join import filter_bits, merged_arrays, slot_of
 from depotflow.llm.text_arrays import Block, blocks, words
-from depotflow.session import run_folder, write_and_read
+from depotflow.session import release_shuffles, run_folder, write_and_read
+from depotflow.sources import files
 
 #: Hashes that stand for the end of a text and for the history of its first word.
 END, START = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
-FILTER_BITS = 1 << 27
 FREQUENT = 1_000_000
+KNOWN_CLASSES = 6_000_000
 #: What an item adds to a text: to its base score, to its score, and to its number of known words.
 ADDS = ("base", "score", "known")
 CLASS_OF_FIRST = np.uint64(0xFFFFFFFF00000000)
-LARGEST_DISCOUNTED = 5
+#: Counts up to this one are discounted by Good-Turing. Larger ones keep nearly all, so that every word leaves something to others.
+LARGEST_DISCOUNTED, LARGE_KEEP = 5, 0.98
+
+
+class Classes(NamedTuple):
+    """Word classes in order: occurrences, number of words, and the log weight of words never seen after the class."""
+
+    key: np.ndarray
+    of: np.ndarray
+    size: np.ndarray
+    weight: np.ndarray
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        return np.minimum(np.searchsorted(self.key, keys.astype(np.uint32)), len(self.key) - 1)
+
+
+class Estimates(NamedTuple):
+    """What turns counts into probabilities: the share that each count keeps, and the divisor of single words."""
+
+    keep: np.ndarray
+    room: float
+
+    def shares(self, items: np.ndarray, n, classes: Classes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For pairs seen ``n`` times: place of the first class, the second's probability after it, and by itself."""
+        first, second = classes.find(items >> np.uint64(32)), classes.find(items & np.uint64(0xFFFFFFFF))
+        own = classes.of[second].astype(float) + classes.size[second]
+        return first, self.keep[np.minimum(n, LARGEST_DISCOUNTED + 1)] * n / classes.of[first], own / self.room
+
+    def scores(self, items: np.ndarray, n, classes: Classes) -> np.ndarray:
+        """What pairs add to the score of a text whose words are all taken for unseen after their predecessor."""
+        first, after, own = self.shares(items, n, classes)
+        return np.log10(after) - np.log10(own) - classes.weight[first]
 
 
 def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -63,8 +97,29 @@ def _count(batches: Iterator[pa.RecordBatch], pairs: bool) -> Iterator[pa.Record
             yield pa.RecordBatch.from_arrays([pa.array(items.view(np.int64)), pa.array(n)], names=["item", "n"])
 
 
-def _score(batches: Iterator[pa.RecordBatch], frequent, kept) -> Iterator[pa.RecordBatch]:
-    """Per text one row with what frequent items add, and one row for each other item that the model may have."""
+def _shares(batches: Iterator[pa.RecordBatch], estimates: Estimates, classes) -> Iterator[pa.RecordBatch]:
+    """Per first class of counted pairs: what the second ones take of its count, and of all words."""
+    for batch in batches:
+        items, n = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
+        first, after, own = estimates.shares(items, n, classes.value)
+        places, of = np.unique(first, return_inverse=True)
+        yield pa.RecordBatch.from_arrays([pa.array(classes.value.key[places].astype(np.int64)), pa.array(np.bincount(of, after)),
+                                          pa.array(np.bincount(of, own))], names=["before", "p", "q"])
+
+
+def _pair_scores(batches: Iterator[pa.RecordBatch], estimates: Estimates, classes, asked, n_bits: int) -> Iterator[pa.RecordBatch]:
+    """What pairs add to a score. Those seen once are left out unless a text may ask that did not bring them."""
+    for batch in batches:
+        items, n = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
+        byte, bit = slot_of(items, n_bits)
+        wanted = (n > 1) | ((asked.value[byte] & bit) > 0)
+        items, n = items[wanted], n[wanted]
+        yield pa.RecordBatch.from_arrays([pa.array(items.view(np.int64)), pa.array(n), pa.array(estimates.scores(items, n, classes.value))],
+                                         names=["item", "n", "score"])
+
+
+def _score(batches: Iterator[pa.RecordBatch], frequent, kept, n_bits: int, estimates: Estimates, classes) -> Iterator[pa.RecordBatch]:
+    """Per text one row with what is known of it, and one row for each item that must be looked up, with its value if that fails."""
     items, values = frequent.value
     for batch in batches:
         for block in blocks(batch.column(1)):
@@ -75,14 +130,22 @@ def _score(batches: Iterator[pa.RecordBatch], frequent, kept) -> Iterator[pa.Rec
             at = np.minimum(np.searchsorted(items, found), max(len(items) - 1, 0))
             hit = items[at] == found if len(items) else np.zeros(len(found), bool)
             sums = [np.bincount(owner[hit], weights=values[k][at[hit]], minlength=n_texts) for k in range(3)]
-            byte, bit = slot_of(found, FILTER_BITS)
-            rest = np.flatnonzero(~hit & ((kept.value[byte] & bit) > 0))
+            byte, bit = slot_of(found, n_bits)
+            rest = ~hit & ((kept.value[byte] & bit) > 0)
+            otherwise = np.zeros(len(found))
+            if classes is not None:
+                learned = batch.column(2).slice(block.first, n_texts).to_numpy(zero_copy_only=False)
+                once = np.flatnonzero(~hit & learned[owner] & (np.arange(len(found)) >= len(token)))
+                otherwise[once] = estimates.scores(found[once], 1, classes.value)
+                sums[1] += np.bincount(owner, weights=np.where(rest, 0, otherwise), minlength=n_texts)
+            rest = np.flatnonzero(rest)
             keys = batch.column(0).slice(block.first, n_texts)
             own = pa.StructArray.from_arrays([pa.array(x, pa.float64()) for x in (np.diff(bounds), *sums)], names=["n_tokens", *ADDS])
             yield pa.RecordBatch.from_arrays([
                 pa.concat_arrays([keys, keys.take(pa.array(owner[rest]))]),
                 pa.concat_arrays([keys, pa.array(found[rest].view(np.int64))]),
-                pa.concat_arrays([own, pa.nulls(len(rest), own.type)])], names=["key", "item", "own"])
+                pa.concat_arrays([pa.nulls(n_texts, pa.float64()), pa.array(otherwise[rest])]),
+                pa.concat_arrays([own, pa.nulls(len(rest), own.type)])], names=["key", "item", "otherwise", "own"])
 
 
 def _most_frequent(model: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -100,6 +163,11 @@ def _most_frequent(model: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return items[order], np.array([rows[k].to_numpy()[order] for k in ADDS])
 
 
+def _bits_for(rows: int) -> int:
+    """The size of a filter that lets few other values through: 16 bits a value, from 128 KB to 32 MB."""
+    return 1 << min(max(20, (16 * rows).bit_length()), 28)
+
+
 def katz_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per input row: id, held_out, n_tokens, n_known, train_tokens, base_score and score (both log10).
 
@@ -113,51 +181,84 @@ def katz_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
                         F.coalesce(held_out, F.lit(False)).alias("held_out"))
     training = texts.where(~F.col("held_out")).select("text")
+    first_class, second_class = F.shiftrightunsigned("item", 32), F.col("item").bitwiseAND(F.lit((1 << 32) - 1))
+    count = partial(DataFrame.mapInArrow, schema="item long, n long")
 
-    def counted(pairs: bool) -> DataFrame:
-        return training.mapInArrow(partial(_count, pairs=pairs), "item long, n long").groupBy("item").agg(F.sum("n").alias("n"))
-
-    def filter_of(table: DataFrame, name: str):
-        bits = write_and_read(table.select("item").coalesce(12).mapInArrow(
-            partial(filter_bits, n_bits=FILTER_BITS), "bits binary"), f"{folder}/{name}")
-        return spark.sparkContext.broadcast(merged_arrays(bits, np.uint8, np.bitwise_or, FILTER_BITS >> 3))
+    def filter_of(items: DataFrame, n_bits: int, name: str):
+        bits = items.select("item").coalesce(max(12, spark.sparkContext.defaultParallelism)).mapInArrow(partial(filter_bits, n_bits=n_bits), "bits binary")
+        return spark.sparkContext.broadcast(merged_arrays(write_and_read(bits, f"{folder}/{name}"), np.uint8, np.bitwise_or, n_bits >> 3))
 
-    single = write_and_read(counted(False), f"{folder}/words")
+    single = write_and_read(count(training, partial(_count, pairs=False)).groupBy("item").agg(F.sum("n").alias("n")), f"{folder}/words")
     total, distinct, ends = single.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(
         F.sum(F.when(F.col("item") == int(END.view(np.int64)), F.col("n"))), F.lit(0))).first()
     room = float(total + distinct + 1)
-    pairs = write_and_read(counted(True), f"{folder}/pairs")
+    start = int(START) >> 32
+    classes = single.groupBy(first_class.alias("class")).agg(F.sum("n").alias("of"), F.count("*").alias("size")).union(
+        spark.createDataFrame([(start, int(ends), 0)], "class long, of long, size long"))
+
+    # Pairs lie together by first word, so few rows are left of each; those of very common words are spread.
+    common = [r["class"] for r in classes.where(F.col("of") * 1000 > total).select("class").collect()]  # fewer than 1000
+    part = F.when(first_class.isin(common), F.col("item")).otherwise(first_class) if common else first_class
+    pairs = count(training, partial(_count, pairs=True)).withColumn("part", F.xxhash64(part)).repartition("part")
+    pairs = write_and_read(pairs.groupBy("part", "item").agg(F.sum("n").alias("n")).select("item", "n"), f"{folder}/pairs")
+    release_shuffles(spark)
 
-    # Good-Turing: a count r stands for r* = (r + 1) n(r + 1) / n(r); larger counts are taken as they are.
+    # Good-Turing: a count r stands for r* = (r + 1) n(r + 1) / n(r).
     seen = {r.n: r["count"] for r in pairs.where(F.col("n") <= LARGEST_DISCOUNTED + 1).groupBy("n").count().collect()}
-    discounts = {r: min(0.95, max(0.2, (r + 1) * seen.get(r + 1, 0) / (r * seen[r]))) for r in seen if r <= LARGEST_DISCOUNTED}
-    discount = F.coalesce(*(F.when(F.col("n") == r, F.lit(d)) for r, d in discounts.items()), F.lit(0.98))
-    first_class, second_class = F.shiftrightunsigned("item", 32), F.col("item").bitwiseAND(F.lit((1 << 32) - 1))
-    classes = single.groupBy(first_class.alias("class")).agg(F.sum("n").alias("of"), (F.sum(F.col("n") + 1) / room).alias("q"))
-    start = int(START) >> 32
-    history = classes.select(F.col("class").alias("before"), "of").union(
-        spark.createDataFrame([(start, int(ends))], "before long, of long"))
-    shares = write_and_read(
-        pairs.withColumns({"before": first_class, "class": second_class}).join(classes.select("class", "q"), "class").join(history, "before")
-        .select("item", "n", (discount * F.col("n") / F.col("of")).alias("p"), "q"), f"{folder}/shares").withColumn("before", first_class)
+    keep = np.full(LARGEST_DISCOUNTED + 2, LARGE_KEEP)
+    for r in range(1, LARGEST_DISCOUNTED + 1):
+        if r in seen:
+            keep[r] = min(0.95, max(0.2, (r + 1) * seen.get(r + 1, 0) / (r * seen[r])))
+    estimates = Estimates(keep, room)
+    known = None
+    if distinct <= KNOWN_CLASSES:
+        rows = classes.select(F.col("class"), "of", F.col("size").cast("short")).toArrow()
+        order = np.argsort(rows["class"].to_numpy())
+        key, of, size = (rows[k].to_numpy()[order] for k in ("class", "of", "size"))
+        table = Classes(key.astype(np.uint32), of.astype(np.min_scalar_type(int(of.max()))), size, np.zeros(0))
+        known = spark.sparkContext.broadcast(table)
+        shares = pairs.mapInArrow(partial(_shares, estimates=estimates, classes=known), "before long, p double, q double")
+    else:
+        kept = F.element_at(F.lit(keep[1:]), F.least("n", F.lit(LARGEST_DISCOUNTED + 1)).cast("int"))
+        own = classes.where("size > 0").select(F.col("class").alias("second"), ((F.col("of") + F.col("size")) / room).alias("q"))
+        history = classes.select(F.col("class").alias("before"), "of")
+        valued = pairs.withColumns({"before": first_class, "second": second_class}).join(own, "second").join(history, "before").select(
+            "item", "n", "before", (kept * F.col("n") / F.col("of")).alias("p"), "q")
+        valued = shares = write_and_read(valued, f"{folder}/valued")
     left = write_and_read(shares.groupBy("before").agg(F.log10((1 - F.sum("p")) / (1 - F.sum("q"))).alias("weight")), f"{folder}/weights")
     first = left.where(F.col("before") == start).first()
+
+    if known is not None:
+        rows = left.toArrow()
+        weight = np.zeros(len(table.key))
+        weight[table.find(rows["before"].to_numpy())] = rows["weight"].to_numpy()
+        known.destroy()
+        known = spark.sparkContext.broadcast(table._replace(weight=weight))
+        n_bits = _bits_for(total // 4)
+        asked = filter_of(count(texts.where("held_out").select("text"), partial(_count, pairs=True)), n_bits, "asked")
+        scored = pairs.mapInArrow(partial(_pair_scores, estimates=estimates, classes=known, asked=asked, n_bits=n_bits), "item long, n long, score double")
+    else:
+        scored = valued.join(left, "before").select("item", "n", (F.log10("p") - F.log10("q") - F.col("weight")).alias("score"))
     model = write_and_read(
         single.withColumn("before", first_class).join(left, "before", "left").select(
             "item", "n", F.log10(F.col("n") + 1).alias("base"),
             (F.log10(F.col("n") + 1) + F.coalesce("weight", F.lit(0.0))).alias("score"), F.lit(1.0).alias("known"))
-        .union(shares.join(left, "before").select(
-            "item", "n", F.lit(0.0), F.log10("p") - F.log10("q") - F.col("weight"), F.lit(0.0))), f"{folder}/model")
+        .union(scored.select("item", "n", F.lit(0.0), "score", F.lit(0.0))), f"{folder}/model")
+    files.delete(spark, f"{folder}/pairs")
+    release_shuffles(spark)
 
-    keyed = texts.select(F.xxhash64("id", "text").alias("key"), "text")
+    n_bits = _bits_for(model.count())
+    keyed = texts.select(F.xxhash64("id", "text").alias("key"), "text", (~F.col("held_out")).alias("learned"))
     found = keyed.mapInArrow(
-        partial(_score, frequent=spark.sparkContext.broadcast(_most_frequent(model)), kept=filter_of(model, "model-filter")),
-        "key long, item long, own struct<n_tokens double, base double, score double, known double>")
+        partial(_score, frequent=spark.sparkContext.broadcast(_most_frequent(model)), kept=filter_of(model, n_bits, "model-filter"),
+                n_bits=n_bits, estimates=estimates, classes=known),
+        "key long, item long, otherwise double, own struct<n_tokens double, base double, score double, known double>")
     # A text's own row has no item to look up: its key stands there, only to spread these rows.
     is_own = F.col("own").isNotNull()
+    looked_up = {"base": F.coalesce("base", F.lit(0.0)), "score": F.coalesce("score", "otherwise"), "known": F.coalesce("known", F.lit(0.0))}
     per_text = (found.join(model.select("item", *ADDS), "item", "left").groupBy("key").agg(
         F.sum("own.n_tokens").alias("n_tokens"), F.count("own").alias("rows"),
-        *(F.sum(F.when(is_own, F.col(f"own.{k}")).otherwise(F.coalesce(F.col(k), F.lit(0.0)))).alias(k) for k in ADDS)))
+        *(F.sum(F.when(is_own, F.col(f"own.{k}")).otherwise(value)).alias(k) for k, value in looked_up.items())))
     n_tokens = F.round(F.col("n_tokens") / F.col("rows")).cast("long")
     unknown = n_tokens * F.lit(-float(np.log10(room)))
     return (texts.select("id", "held_out", F.xxhash64("id", "text").alias("key")).join(per_text, "key")
