@@ -13,7 +13,6 @@ from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,8 +96,11 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                      pa.array(counts.astype(np.int64))], names=["lang", "gram", "n"])
 
 
-def _fit(counts: pd.DataFrame) -> Model:
+def _fit(rows: list) -> Model:
     """Kneser-Ney models from the counted n-grams (lang, gram, n); the counts are bounded by the sample."""
+    import pandas as pd  # only here, so that tasks that predict do not load it
+
+    counts = pd.DataFrame(rows, columns=["lang", "gram", "n"])
     languages = sorted(counts["lang"].unique())
     chars = np.frombuffer(b"".join(counts["gram"]), np.uint32).reshape(-1, ORDER)
     names = [f"c{k}" for k in range(ORDER)]
@@ -222,7 +224,7 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     rows = counts.collect()
     if not rows:
         return None
-    model = _fit(pd.DataFrame(rows, columns=["lang", "gram", "n"]))
+    model = _fit(rows)
     shared = spark.sparkContext.broadcast(model)
     scored = (sample.select("lang", "text").mapInArrow(
         partial(_predict, model=shared), "id string, lang_pred string, score double, entropy double, accepted boolean")

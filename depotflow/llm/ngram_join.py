@@ -220,7 +220,7 @@ def _comparison(docs: DataFrame, id_col: str, text_col: str, size: int,
         wanted = classes.join(pairs.select(F.explode(F.array("a", "b")).alias("signature")).distinct(), "signature")
         whole = texts.mapInArrow(partial(_sets, size=size, wanted=filter_of(wanted.select("least"), name)),
                                  "signature long, shingles binary")
-        whole = whole.dropDuplicates(["signature"])  # one exchange by signature, which both joins read
+        whole = whole.repartition("signature").dropDuplicates(["signature"])  # one exchange by signature, which both joins read
         both = pairs.join(whole.toDF("a", "set_a"), "a").join(whole.toDF("b", "set_b"), "b")
         both = both.select("a", "b", "set_a", "set_b").mapInArrow(partial(_verify, percent=percent), "a long, b long")
         return write_and_read(both, f"{folder}/{name}-links")
@@ -299,8 +299,10 @@ def ngram_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """One row, that of the smallest id, of each group of near-duplicate texts, with all its columns.
 
-    Rows that repeat both id and text count once. Rows without an id cannot stand for a group and stay.
+    Rows that repeat both id and text count once. Rows without an id cannot stand for a group and stay, once for each text.
     """
-    groups = ngram_components(docs, id_col, text_col, size, percent).select(F.col("component_id").alias("_kept"))
-    groups = groups.union(docs.sparkSession.createDataFrame([(None,)], "_kept long")).distinct()
-    return docs.join(groups, F.col(id_col).eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates([id_col, text_col])
+    groups = ngram_components(docs, id_col, text_col, size, percent).where(F.col(id_col) == F.col("component_id"))
+    kept = groups.groupBy(id_col).count()
+    once, again = (docs.join(kept.where(rows).select(id_col), id_col, "left_semi") for rows in ("count = 1", "count > 1"))
+    # Only texts whose id occurs more than once move to be compared.
+    return once.union(again.union(docs.where(F.col(id_col).isNull())).dropDuplicates([id_col, text_col]))

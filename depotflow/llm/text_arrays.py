@@ -50,20 +50,19 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Split a text column (nulls count as empty) into blocks of whole texts."""
-    column = pc.fill_null(column, "").cast(pa.large_string())
-    n = len(column)
-    if n == 0:
-        return
-    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset: column.offset + n + 1]
-    raw = column.buffers()[2]
-    data = np.frombuffer(raw, np.uint8) if raw is not None and raw.size else np.zeros(0, np.uint8)
-    first = 0
-    while first < n:
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + block_bytes, "right")) - 1)
-        yield Block(first, last, data[offsets[first]: offsets[last]], offsets[first: last + 1] - offsets[first])
-        first = last
+def blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES, block_texts: int = 1000) -> Iterator[Block]:
+    """Split a text column (nulls count as empty) into blocks of whole texts, of at most ``block_texts`` each."""
+    for begin in range(0, len(column), block_texts):
+        part = pc.fill_null(column.slice(begin, block_texts), "").cast(pa.large_string())
+        n = len(part)
+        offsets = np.frombuffer(part.buffers()[1], np.int64)[part.offset: part.offset + n + 1]
+        raw = part.buffers()[2]
+        data = np.frombuffer(raw, np.uint8) if raw is not None and raw.size else np.zeros(0, np.uint8)
+        first = 0
+        while first < n:
+            last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + block_bytes, "right")) - 1)
+            yield Block(begin + first, begin + last, data[offsets[first]: offsets[last]], offsets[first: last + 1] - offsets[first])
+            first = last
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -24,6 +24,8 @@ TWO_LABEL_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.
                       "com.mx", "com.tr", "com.tw", "gov.uk", "ne.jp", "net.au", "or.jp", "org.au", "org.uk")
 #: Words in a URL that give away gambling, pills, adult, spam and advertising pages.
 BAD_WORDS = ("adult", "ads", "bets", "casino", "pills", "porn", "spam", "viagra")
+#: What a host starts from weighs as many pages as this at least and at most, so one page never decides alone.
+PRIOR_PAGES = (2.0, 1000.0)
 #: A page with fewer words than this has nothing to read.
 LEAST_WORDS = 20
 
@@ -78,7 +80,7 @@ def _shrunk(members: DataFrame) -> DataFrame:
         F.sum(F.col("n") * F.pow(F.col("bad") / F.col("n") - F.col("prior"), F.lit(2))).alias("seen"),
         F.sum(spread).alias("chance"), F.sum((F.col("n") - 1) * spread).alias("room")).first()
     likeness = (labelled.seen - labelled.chance) / labelled.room if labelled.room else 0.0
-    weight = 1 / min(max(likeness, 0.001), 0.9) - 1
+    weight = min(max(1 / max(likeness, 1e-9) - 1, PRIOR_PAGES[0]), PRIOR_PAGES[1])
     return members.withColumns({"alpha": F.lit(weight) * F.col("prior") + F.col("bad"),
                                 "beta": F.lit(weight) * (1 - F.col("prior")) + F.col("n") - F.col("bad")})
 

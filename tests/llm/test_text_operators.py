@@ -13,7 +13,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from depotflow.llm import byte_bpe, fingerprints, weak_labels
+from depotflow.llm import byte_bpe, fingerprints, katz, weak_labels
 from depotflow.llm.katz import katz_scores
 from depotflow.llm.language_id import fold_of, keep_known_languages, predict_language, train_language_model
 from depotflow.llm.ngram_join import keep_one_of_each, ngram_components, ngram_links
@@ -251,3 +251,19 @@ def test_pairs_seen_once_count_in_the_language_model(spark):
     for k, text in enumerate(training + held_out):
         line = ["start", *text.split(), "end"]
         assert math.isclose(scores[k], sum(math.log10(chance(a, b)) for a, b in zip(line, line[1:])), rel_tol=1e-9)
+
+
+def test_language_model_joins_words_that_do_not_fit_in_memory(spark, monkeypatch):
+    table = spark.createDataFrame([(k, prose(k % 9, 40 + k)) for k in range(30)], "doc_id int, text string")
+    scores = [{r.doc_id: r.score for r in katz_scores(table, F.col("doc_id") % 5 == 0).collect()}]
+    monkeypatch.setattr(katz, "KNOWN_CLASSES", 0)
+    scores.append({r.doc_id: r.score for r in katz_scores(table, F.col("doc_id") % 5 == 0).collect()})
+    assert scores[0].keys() == scores[1].keys() and all(math.isclose(s, scores[1][k], rel_tol=1e-9) for k, s in scores[0].items())
+
+
+def test_one_of_each_keeps_clashing_columns(spark):
+    rows = [(1, "same words in both of these", "x"), (2, "same words in both of these", "y"), (2, "same words in both of these", "y"),
+            (None, "no id", "z"), (None, "no id", "z"), (5, None, "w"), (5, "other", "w")]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string, _kept string"))
+    assert kept.columns == ["doc_id", "text", "_kept"]
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, {rows[0], rows[3], rows[5], rows[6]}))
