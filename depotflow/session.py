@@ -68,3 +68,14 @@ def release_shuffles(spark: SparkSession) -> None:
     """
     gc.collect()
     spark._jvm.System.gc()
+
+
+def limit_batches(spark: SparkSession, rows: int = 2000) -> None:
+    """Hand Python tasks at most ``rows`` rows at once from now on; a smaller limit of the session stays.
+
+    Spark's own limit of 10,000 is meant for short rows. With whole texts it takes a large part of an executor's memory,
+    in the JVM and in Python.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= rows:
+        spark.conf.set(key, rows)
