@@ -113,19 +113,25 @@ def balance_sum(stock: DataFrame, products: DataFrame, storehouses: DataFrame,
     group value of its own. ``extra_keys`` (e.g. ``branch_id``) are kept as
     leading group columns.
     """
+    items = stock.select("item_key").where(F.col("item_key").isNotNull()).distinct()
+    intake = item_intake(intake_lines, intake_docs, intake_operation, items)
+    return balances_with_intake(stock, products, storehouses, intake, ("item_key",), extra_keys, amounts)
+
+
+def balances_with_intake(stock: DataFrame, products: DataFrame, storehouses: DataFrame, intake: DataFrame,
+                         intake_keys: tuple[str, ...], extra_keys: tuple[str, ...] = (), amounts: str = PER_INTAKE_LINE) -> DataFrame:
+    """``balance_sum`` with the intake (``n_lines``, ``intake_ts``) already found, one row per ``intake_keys``."""
     if amounts not in (PER_INTAKE_LINE, ONCE):
         raise ValueError(f"amounts must be {PER_INTAKE_LINE!r} or {ONCE!r}")
     keys = list(extra_keys)
     partial = stock.groupBy(*keys, "product_id", "item_key", "storehouse_id").agg(
         F.sum("amount").alias("_amount"), F.sum("quantity").alias("_quantity"))
-    items = stock.select("item_key").where(F.col("item_key").isNotNull()).distinct()
-    intake = item_intake(intake_lines, intake_docs, intake_operation, items)
     p = products.select(F.col("product_id").alias("_pid"), F.col("name").alias("product"), F.col("code"))
     s = storehouses.select(F.col("storehouse_id").alias("_sid"), F.col("name").alias("storehouse"))
     lines = F.col("n_lines") if amounts == PER_INTAKE_LINE else F.lit(1)
     mult = F.coalesce(lines, F.lit(1)).cast(T.DecimalType(20, 0))
     joined = (
-        partial.join(intake, "item_key", "left")
+        partial.join(intake, list(intake_keys), "left")
         .join(p, partial["product_id"] == p["_pid"], "left")
         .join(s, partial["storehouse_id"] == s["_sid"], "left")
     )

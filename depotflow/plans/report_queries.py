@@ -14,6 +14,8 @@ from depotflow.functions import columns as C
 from depotflow.functions.messages import request_bodies
 from depotflow.operators import defects, keys, stock
 from depotflow.params import DEFAULT_REPORT, LOOKUP_BATCH_SIZE, ReportParams
+from depotflow.plans.backfill import monthly_reports
+from depotflow.plans.changes import changed_documents
 from depotflow.plans.defective_stock import StockReport
 from depotflow.sources.tables import Sources
 
@@ -189,3 +191,14 @@ def defect_document_ages_now(spark: SparkSession, data_dir: str, zone: str = "Eu
     now = C.local_now(zone)
     return Sources(spark, data_dir).defect_docs.select(
         "doc_id", C.ntz_literal(now).alias("load_date"), C.days_since("doc_ts", now).alias("days"))
+
+
+def monthly_stock_reports(spark: SparkSession, data_dir: str, params: ReportParams = DEFAULT_REPORT) -> DataFrame:
+    """The report of every branch for each past month, as it stood when the month ended."""
+    return monthly_reports(Sources(spark, data_dir), params)
+
+
+def defect_status_changes(spark: SparkSession, data_dir: str, last_run: str = "2024-07-01 00:00:00",
+                          params: ReportParams = DEFAULT_REPORT) -> DataFrame:
+    """Items whose latest defect documents changed between ``last_run`` and the report's run time."""
+    return changed_documents(Sources(spark, data_dir), params, last_run, params.as_of)

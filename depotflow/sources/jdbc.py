@@ -49,13 +49,18 @@ def derby_memory(name: str) -> JdbcSource:
 
 def read_query(spark: SparkSession, db: JdbcSource, query: str, partition_column: str | None = None,
                lower_bound=None, upper_bound=None, num_partitions: int = 1, fetchsize: int = 10_000,
-               custom_schema: str | None = None) -> DataFrame:
+               custom_schema: str | None = None, slices: list[str] | None = None) -> DataFrame:
     """Run ``query`` on ``db`` and return its result, read in ``num_partitions`` parallel slices.
 
     Slicing needs ``partition_column`` with its bounds (see ``bounds``); the
     bounds only shape the slices, rows outside them are still read.
+    ``slices`` gives the predicates of the slices instead (see ``even_slices``).
     Timestamps come back as wall-clock ``timestamp_ntz`` values.
     """
+    if slices:
+        options = db.options() | {"fetchsize": str(fetchsize), "preferTimestampNTZ": "true"}
+        options |= {"customSchema": custom_schema} if custom_schema else {}
+        return spark.read.jdbc(options.pop("url"), f"({query}) q", predicates=slices, properties=options)
     r = (spark.read.format("jdbc").options(**db.options())
          .option("dbtable", f"({query}) q").option("fetchsize", fetchsize)
          .option("preferTimestampNTZ", True))
@@ -75,6 +80,54 @@ def bounds(spark: SparkSession, db: JdbcSource, query: str, column: str):
     return row["LO"] if "LO" in row.asDict() else row["lo"], row["HI"] if "HI" in row.asDict() else row["hi"]
 
 
+def _rows(spark: SparkSession, db: JdbcSource, query: str) -> list[list[tuple[str, bool]]]:
+    """The rows of a small result, each value as text with a mark for numbers."""
+    conn = _connection(spark, db)
+    try:
+        found = conn.createStatement().executeQuery(query)
+        types, rows = found.getMetaData(), []
+        numeric = [types.getColumnClassName(k + 1).rsplit(".", 1)[-1] in ("Integer", "Long", "Short", "BigDecimal", "Double", "Float")
+                   for k in range(types.getColumnCount())]
+        while found.next():
+            rows.append([(found.getString(k + 1), n) for k, n in enumerate(numeric)])
+        return rows
+    finally:
+        conn.close()
+
+
+def even_slices(spark: SparkSession, db: JdbcSource, query: str, columns: list[str], n: int) -> list[str]:
+    """Predicates that cut the result of ``query`` into up to ``n`` parts of about the same number of rows.
+
+    The database sorts by ``columns``, which may be text and may repeat, and
+    names the rows where a new part begins; a value that many rows share is
+    cut by the next column. Each row is in exactly one part; rows with a null
+    in one of the columns are in the first.
+    """
+    names = [quote(c) for c in columns]
+    total = int(_rows(spark, db, f"SELECT COUNT(*) FROM ({query}) c")[0][0][0])
+    cuts = []
+    for k in range(1, n):
+        [cut] = _rows(spark, db, f"SELECT {', '.join(names)} FROM ({query}) s ORDER BY {', '.join(names)} "
+                                 f"OFFSET {total * k // n} ROWS FETCH NEXT 1 ROWS ONLY") or [None]
+        if cut and all(v is not None for v, _ in cut) and cut not in cuts:
+            cuts.append(cut)
+
+    def from_cut(cut) -> str:
+        """True for the cut's row and all rows after it."""
+        value = [v if number else "'" + v.replace("'", "''") + "'" for v, number in cut]
+        test = f"{names[-1]} >= {value[-1]}"
+        for name, v in reversed(list(zip(names[:-1], value[:-1]))):
+            test = f"({name} > {v} OR ({name} = {v} AND {test}))"
+        return test
+
+    complete = " AND ".join(f"{c} IS NOT NULL" for c in names)
+    tests = [from_cut(c) for c in cuts]
+    parts = [" AND ".join([complete] + ([t] if t else []) + ([f"NOT ({after})"] if after else []))
+             for t, after in zip([None] + tests, tests + [None])]
+    parts[0] = f"({parts[0]}) OR NOT ({complete})"
+    return parts
+
+
 def write_table(df: DataFrame, db: JdbcSource, table: str, mode: str = "append", column_types: str | None = None,
                 table_options: str | None = None, batchsize: int = 100_000, truncate: bool = False,
                 num_partitions: int | None = None) -> None:
@@ -157,20 +210,22 @@ def create_table_if_absent(spark: SparkSession, db: JdbcSource, table: str, colu
     return True
 
 
-def load_in_transaction(spark: SparkSession, df: DataFrame, db: JdbcSource, table: str, columns: list[str],
-                        delete_where: str | None = None, truncate: bool = False, batchsize: int = 100_000) -> None:
-    """Load ``df`` into existing ``table``: stage in parallel, then delete and insert in one transaction.
+def load_in_transaction(spark: SparkSession, df: DataFrame, db: JdbcSource, table: str, columns: list[str], column_ddl: str,
+                        delete_where: str | None = None, truncate: bool = False, batchsize: int = 100_000,
+                        table_options: str = "") -> None:
+    """Load ``df`` into ``table``: stage in parallel, then create, delete and insert in one transaction.
 
+    The table is created with ``column_ddl`` when it is absent.
     ``delete_where`` (SQL text over the target) removes the rows being
     replaced; ``truncate`` removes all rows. On any failure the target keeps
-    its previous rows.
+    its previous rows, and an absent target stays absent.
     """
     staging = f"stage_{uuid.uuid4().hex[:16]}"
     cols = ", ".join(quote(c) for c in columns)
-    execute(spark, db, [f"CREATE TABLE {quote(staging)} AS SELECT {cols} FROM {quote(table)} WITH NO DATA"])
+    execute(spark, db, [f"CREATE TABLE {quote(staging)} ({column_ddl})"])
     try:
         write_table(df.select(*columns), db, quote(staging), mode="append", batchsize=batchsize)
-        stmts = []
+        stmts = [] if table_exists(spark, db, table) else [f"CREATE TABLE {quote(table)} ({column_ddl}) {table_options}".strip()]
         if truncate:
             stmts.append(f"DELETE FROM {quote(table)}")
         elif delete_where:
