@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -26,13 +27,14 @@ from pyspark.sql import functions as F
 
 from depotflow.llm.ngram_join import filter_bits, merged_arrays, slot_of
 from depotflow.llm.text_arrays import Block, blocks, words
-from depotflow.session import release_shuffles, run_folder, write_and_read
+from depotflow.session import limit_batches, release_shuffles, run_folder, write_and_read
 from depotflow.sources import files
 
 #: Hashes that stand for the end of a text and for the history of its first word.
 END, START = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 FREQUENT = 1_000_000
 KNOWN_CLASSES = 6_000_000
+COUNTED_AT_ONCE, ROWS_AT_ONCE = 4_000_000, 100_000
 #: What an item adds to a text: to its base score, to its score, and to its number of known words.
 ADDS = ("base", "score", "known")
 CLASS_OF_FIRST = np.uint64(0xFFFFFFFF00000000)
@@ -89,12 +91,17 @@ def _pair(before: np.ndarray, token: np.ndarray) -> np.ndarray:
 
 
 def _count(batches: Iterator[pa.RecordBatch], pairs: bool) -> Iterator[pa.RecordBatch]:
-    """Counted words, or counted pairs, of every batch."""
-    for batch in batches:
-        found = [_pair(b, t) if pairs else t for t, b, _ in map(_tokens, blocks(batch.column(0)))]
-        if found:
+    """Words, or pairs, counted over every few million of them."""
+    found: list[np.ndarray] = []
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            found += [_pair(b, t) if pairs else t for t, b, _ in map(_tokens, blocks(batch.column(0)))]
+        if found and (batch is None or sum(map(len, found)) >= COUNTED_AT_ONCE):
             items, n = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(items.view(np.int64)), pa.array(n)], names=["item", "n"])
+            found = []
+            for k in range(0, len(items), ROWS_AT_ONCE):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(items[k: k + ROWS_AT_ONCE].view(np.int64)), pa.array(n[k: k + ROWS_AT_ONCE])], names=["item", "n"])
 
 
 def _shares(batches: Iterator[pa.RecordBatch], estimates: Estimates, classes) -> Iterator[pa.RecordBatch]:
@@ -178,6 +185,7 @@ def katz_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "katz")
+    limit_batches(spark)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
                         F.coalesce(held_out, F.lit(False)).alias("held_out"))
     training = texts.where(~F.col("held_out")).select("text")
@@ -199,7 +207,7 @@ def katz_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     # Pairs lie together by first word, so few rows are left of each; those of very common words are spread.
     common = [r["class"] for r in classes.where(F.col("of") * 1000 > total).select("class").collect()]  # fewer than 1000
     part = F.when(first_class.isin(common), F.col("item")).otherwise(first_class) if common else first_class
-    pairs = count(training, partial(_count, pairs=True)).withColumn("part", F.xxhash64(part)).repartition("part")
+    pairs = count(training, partial(_count, pairs=True)).withColumn("part", F.pmod(F.xxhash64(part), F.lit(1 << 15)).cast("short")).repartition("part")
     pairs = write_and_read(pairs.groupBy("part", "item").agg(F.sum("n").alias("n")).select("item", "n"), f"{folder}/pairs")
     release_shuffles(spark)
 
@@ -212,10 +220,12 @@ def katz_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     estimates = Estimates(keep, room)
     known = None
     if distinct <= KNOWN_CLASSES:
-        rows = classes.select(F.col("class"), "of", F.col("size").cast("short")).toArrow()
+        of = F.col("of").cast("int") if total < 1 << 31 else F.col("of")
+        rows = classes.select((F.col("class") - (1 << 31)).cast("int").alias("class"), of, F.col("size").cast("short")).toArrow()
         order = np.argsort(rows["class"].to_numpy())
-        key, of, size = (rows[k].to_numpy()[order] for k in ("class", "of", "size"))
-        table = Classes(key.astype(np.uint32), of.astype(np.min_scalar_type(int(of.max()))), size, np.zeros(0))
+        key = (rows["class"].to_numpy()[order].astype(np.int64) + (1 << 31)).astype(np.uint32)
+        table = Classes(key, rows["of"].to_numpy()[order], rows["size"].to_numpy()[order], np.zeros(0))
+        del rows, order
         known = spark.sparkContext.broadcast(table)
         shares = pairs.mapInArrow(partial(_shares, estimates=estimates, classes=known), "before long, p double, q double")
     else:
@@ -232,6 +242,7 @@ def katz_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         rows = left.toArrow()
         weight = np.zeros(len(table.key))
         weight[table.find(rows["before"].to_numpy())] = rows["weight"].to_numpy()
+        del rows
         known.destroy()
         known = spark.sparkContext.broadcast(table._replace(weight=weight))
         n_bits = _bits_for(total // 4)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.llm.text_arrays import blocks, mix
+from depotflow.session import limit_batches
 
 ORDER = 4
 UNKNOWN = "und"
@@ -210,6 +211,7 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     highest of the sampled texts of its language. Null texts and languages are skipped; None without any labelled text.
     """
     spark = labelled.sparkSession
+    limit_batches(spark)
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
     totals = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}

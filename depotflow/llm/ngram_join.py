@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from depotflow.llm.components import connected_components
 from depotflow.llm.text_arrays import mix, shingle_sets
-from depotflow.session import run_folder, write_and_read
+from depotflow.session import limit_batches, run_folder, write_and_read
 
 COUNTERS = 1 << 20
 FILTER_BITS = 1 << 25
@@ -191,6 +191,7 @@ def _comparison(docs: DataFrame, id_col: str, text_col: str, size: int,
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "ngram-join")
+    limit_batches(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     found = write_and_read(texts.mapInArrow(
         partial(_summaries, size=size), "id long, n long, signature long, counters binary"), f"{folder}/summaries")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from depotflow.llm.quality_rules import char_flags, repeated
 from depotflow.llm.text_arrays import Block, blocks, mix, words
+from depotflow.session import limit_batches
 
 PASSAGE_WORDS = 100
 _CLASSES = [char_flags("|"), char_flags("#$%&*<>"), char_flags("!?"), char_flags(".,;:"), char_flags("0123456789"),
@@ -133,6 +134,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
     Rows without an id or a label are skipped; an id with several labels counts with the lowest. None without any labelled text.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).dropna().groupBy("id").agg(F.min("label").alias("label"))
     n = known.count()
     chosen = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < sample / max(n, sample) * (1 << 30)
