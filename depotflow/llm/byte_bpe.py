@@ -24,7 +24,6 @@ from depotflow.llm.pretokens import encode_block, expand, read_ranks
 from depotflow.llm.text_arrays import blocks, mix, span_hashes
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_known: dict[int, bytes] = {}
 
 
 class PerfectHash(NamedTuple):
@@ -124,9 +123,10 @@ def decode(ids: np.ndarray, words: Vocabulary) -> np.ndarray:
 def _encode(batches: Iterator[pa.RecordBatch], shared, digest: bool) -> Iterator[pa.RecordBatch]:
     words: Vocabulary = shared.value
     names = np.array([str(k).encode() for k in range(len(words.ranks))], object)
+    known: dict[int, bytes] = {}  # of this task only: the next one may use another vocabulary
     for batch in batches:
         for block in blocks(batch.column(1)):
-            found = encode_block(block, partial(merge_bytes, ranks=words.ranks), _known, partial(find, words.table))
+            found = encode_block(block, partial(merge_bytes, ranks=words.ranks), known, partial(find, words.table))
             ids = found.ids.astype(np.int64)
             rows = [batch.column(0).slice(block.first, block.last - block.first), pa.array(np.diff(found.bounds))]
             if digest:

@@ -26,7 +26,9 @@ def hash_tree(records: DataFrame, offset_col: str, columns: list[str], levels: i
 
     Records that share an offset are first hashed in groups by the start of their own hash, so no task has to hold them all.
     """
-    content = F.to_json(F.struct(*(F.col(c).cast("string").alias(f"c{k}") for k, c in enumerate(columns))), {"ignoreNullFields": "false"})
+    binary = {c for c, kind in records.dtypes if kind == "binary"}  # as text, different bytes could look the same
+    content = F.to_json(F.struct(*((F.hex(c) if c in binary else F.col(c).cast("string")).alias(f"c{k}") for k, c in enumerate(columns))),
+                        {"ignoreNullFields": "false"})
     file = F.struct((F.col(file_col) if file_col else F.lit(0)).alias("name"))  # a struct, so that null names meet in joins
     hashed = records.select(file.alias("file"), F.coalesce(F.col(offset_col).cast("long"), F.lit(-1)).alias("at"), F.sha2(content, 256).alias("h"))
     counted = hashed.groupBy("file", "at", "h").agg(F.count("*").alias("n"))  # repeated records are one entry with a count

@@ -43,7 +43,7 @@ LARGEST_DISCOUNTED, LARGE_KEEP = 5, 0.98
 
 
 class Classes(NamedTuple):
-    """Word classes in order: occurrences, number of words, and the log weight of words never seen after the class."""
+    """Word classes in order: occurrences, number of words, and (in another broadcast) the log weight of words never seen after the class."""
 
     key: np.ndarray
     of: np.ndarray
@@ -114,20 +114,22 @@ def _shares(batches: Iterator[pa.RecordBatch], estimates: Estimates, classes) ->
                                           pa.array(np.bincount(of, own))], names=["before", "p", "q"])
 
 
-def _pair_scores(batches: Iterator[pa.RecordBatch], estimates: Estimates, classes, asked, n_bits: int) -> Iterator[pa.RecordBatch]:
+def _pair_scores(batches: Iterator[pa.RecordBatch], estimates: Estimates, classes, weight, asked, n_bits: int) -> Iterator[pa.RecordBatch]:
     """What pairs add to a score. Those seen once are left out unless a text may ask that did not bring them."""
+    table = classes.value._replace(weight=weight.value)
     for batch in batches:
         items, n = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
         byte, bit = slot_of(items, n_bits)
         wanted = (n > 1) | ((asked.value[byte] & bit) > 0)
         items, n = items[wanted], n[wanted]
-        yield pa.RecordBatch.from_arrays([pa.array(items.view(np.int64)), pa.array(n), pa.array(estimates.scores(items, n, classes.value))],
+        yield pa.RecordBatch.from_arrays([pa.array(items.view(np.int64)), pa.array(n), pa.array(estimates.scores(items, n, table))],
                                          names=["item", "n", "score"])
 
 
-def _score(batches: Iterator[pa.RecordBatch], frequent, kept, n_bits: int, estimates: Estimates, classes) -> Iterator[pa.RecordBatch]:
+def _score(batches: Iterator[pa.RecordBatch], frequent, kept, n_bits: int, estimates: Estimates, classes, weight) -> Iterator[pa.RecordBatch]:
     """Per text one row with what is known of it, and one row for each item that must be looked up, with its value if that fails."""
     items, values = frequent.value
+    table = None if classes is None else classes.value._replace(weight=weight.value)
     for batch in batches:
         for block in blocks(batch.column(1)):
             token, before, bounds = _tokens(block)
@@ -140,10 +142,10 @@ def _score(batches: Iterator[pa.RecordBatch], frequent, kept, n_bits: int, estim
             byte, bit = slot_of(found, n_bits)
             rest = ~hit & ((kept.value[byte] & bit) > 0)
             otherwise = np.zeros(len(found))
-            if classes is not None:
+            if table is not None:
                 learned = batch.column(2).slice(block.first, n_texts).to_numpy(zero_copy_only=False)
                 once = np.flatnonzero(~hit & learned[owner] & (np.arange(len(found)) >= len(token)))
-                otherwise[once] = estimates.scores(found[once], 1, classes.value)
+                otherwise[once] = estimates.scores(found[once], 1, table)
                 sums[1] += np.bincount(owner, weights=np.where(rest, 0, otherwise), minlength=n_texts)
             rest = np.flatnonzero(rest)
             keys = batch.column(0).slice(block.first, n_texts)
@@ -151,7 +153,7 @@ def _score(batches: Iterator[pa.RecordBatch], frequent, kept, n_bits: int, estim
             yield pa.RecordBatch.from_arrays([
                 pa.concat_arrays([keys, keys.take(pa.array(owner[rest]))]),
                 pa.concat_arrays([keys, pa.array(found[rest].view(np.int64))]),
-                pa.concat_arrays([pa.nulls(n_texts, pa.float64()), pa.array(otherwise[rest])]),
+                pa.concat_arrays([pa.nulls(n_texts, pa.float32()), pa.array(otherwise[rest].astype(np.float32))]),
                 pa.concat_arrays([own, pa.nulls(len(rest), own.type)])], names=["key", "item", "otherwise", "own"])
 
 
@@ -167,7 +169,7 @@ def _most_frequent(model: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     rows = model.where(level >= lowest if lowest is not None else F.lit(False)).select("item", *ADDS).toArrow()
     items = rows["item"].to_numpy().view(np.uint64)
     order = np.argsort(items)
-    return items[order], np.array([rows[k].to_numpy()[order] for k in ADDS])
+    return items[order], [rows[k].to_numpy()[order].astype(kind) for k, kind in zip(ADDS, ("f8", "f8", "i1"))]
 
 
 def _bits_for(rows: int) -> int:
@@ -218,10 +220,10 @@ def katz_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         if r in seen:
             keep[r] = min(0.95, max(0.2, (r + 1) * seen.get(r + 1, 0) / (r * seen[r])))
     estimates = Estimates(keep, room)
-    known = None
+    known = weights = None
     if distinct <= KNOWN_CLASSES:
         of = F.col("of").cast("int") if total < 1 << 31 else F.col("of")
-        rows = classes.select((F.col("class") - (1 << 31)).cast("int").alias("class"), of, F.col("size").cast("short")).toArrow()
+        rows = classes.select((F.col("class") - (1 << 31)).cast("int").alias("class"), of, F.col("size").cast("byte")).toArrow()
         order = np.argsort(rows["class"].to_numpy())
         key = (rows["class"].to_numpy()[order].astype(np.int64) + (1 << 31)).astype(np.uint32)
         table = Classes(key, rows["of"].to_numpy()[order], rows["size"].to_numpy()[order], np.zeros(0))
@@ -243,11 +245,10 @@ def katz_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         weight = np.zeros(len(table.key))
         weight[table.find(rows["before"].to_numpy())] = rows["weight"].to_numpy()
         del rows
-        known.destroy()
-        known = spark.sparkContext.broadcast(table._replace(weight=weight))
-        n_bits = _bits_for(total // 4)
+        weights = spark.sparkContext.broadcast(weight)
+        n_bits = _bits_for(total // 8)
         asked = filter_of(count(texts.where("held_out").select("text"), partial(_count, pairs=True)), n_bits, "asked")
-        scored = pairs.mapInArrow(partial(_pair_scores, estimates=estimates, classes=known, asked=asked, n_bits=n_bits), "item long, n long, score double")
+        scored = pairs.mapInArrow(partial(_pair_scores, estimates=estimates, classes=known, weight=weights, asked=asked, n_bits=n_bits), "item long, n long, score double")
     else:
         scored = valued.join(left, "before").select("item", "n", (F.log10("p") - F.log10("q") - F.col("weight")).alias("score"))
     model = write_and_read(
@@ -262,8 +263,8 @@ def katz_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     keyed = texts.select(F.xxhash64("id", "text").alias("key"), "text", (~F.col("held_out")).alias("learned"))
     found = keyed.mapInArrow(
         partial(_score, frequent=spark.sparkContext.broadcast(_most_frequent(model)), kept=filter_of(model, n_bits, "model-filter"),
-                n_bits=n_bits, estimates=estimates, classes=known),
-        "key long, item long, otherwise double, own struct<n_tokens double, base double, score double, known double>")
+                n_bits=n_bits, estimates=estimates, classes=known, weight=weights),
+        "key long, item long, otherwise float, own struct<n_tokens double, base double, score double, known double>")
     # A text's own row has no item to look up: its key stands there, only to spread these rows.
     is_own = F.col("own").isNotNull()
     looked_up = {"base": F.coalesce("base", F.lit(0.0)), "score": F.coalesce("score", "otherwise"), "known": F.coalesce("known", F.lit(0.0))}

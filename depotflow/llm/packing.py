@@ -26,15 +26,14 @@ from depotflow.llm.pretokens import encode_block, read_ranks
 from depotflow.llm.text_arrays import blocks
 from depotflow.session import run_folder, write_and_read
 
-_known: dict[int, bytes] = {}
-
 
 def _pieces(batches: Iterator[pa.RecordBatch], shared, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
     """Per text its pieces: number, start, length and the checksum of their ids."""
     encoder = tiktoken.Encoding("pieces", pat_str=r"(?s).+", mergeable_ranks=shared.value, special_tokens={})
+    known: dict[int, bytes] = {}  # of this task only: the next one may use another vocabulary
     for batch in batches:
         for block in blocks(batch.column(1)):
-            found = encode_block(block, encoder._encode_single_piece, _known)
+            found = encode_block(block, encoder._encode_single_piece, known)
             rows = []
             for row, (a, b) in enumerate(zip(found.bounds.tolist(), found.bounds[1:].tolist())):
                 ids = np.append(found.ids[a:b], np.uint32(end_id)).astype("<u4")

@@ -139,6 +139,14 @@ def _classifier(shapes: dict[str, int]) -> dict[str, float]:
     return out
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column is called so."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def find_personal_data(docs: DataFrame, text_col: str = "text", out_col: str = "personal_data") -> DataFrame:
     """Add ``out_col``: spans (kind, start, end, fixed) ordered by kind and start.
 
@@ -148,7 +156,7 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", out_col: str = "
     already has the name ``out_col`` is replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    fixed = _fixed_spans(text)
+    fixed, found = _fixed_spans(text), _unused(docs, "fixed_spans")
     # Texts without any digit or @ cannot hold a span; the others are searched once for the shapes and once for the result.
     texts = docs.select(text.alias("t")).where(F.col("t").rlike(r"[0-9@]|(?i)(?:token|secret|password|key)\x20*[=:]"))
     searched = texts.withColumn("fixed", _fixed_spans(F.col("t")))
@@ -159,17 +167,18 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", out_col: str = "
     def plain(spans: Column, is_fixed: bool) -> Column:
         return F.transform(spans, lambda x: F.struct(x["kind"].alias("kind"), x["a"].alias("start"), x["b"].alias("end"), F.lit(is_fixed).alias("fixed")))
 
-    weak = F.filter(_weak_spans(text, F.col("_fixed_spans")), lambda x: F.array_contains(F.array(*map(F.lit, accepted)).cast("array<string>"), x["shape"]))
+    weak = F.filter(_weak_spans(text, F.col(found)), lambda x: F.array_contains(F.array(*map(F.lit, accepted)).cast("array<string>"), x["shape"]))
     order = F.array(*map(F.lit, [*KINDS, "secret"]))
-    both = F.concat(plain(F.col("_fixed_spans"), True), plain(weak, False))
+    both = F.concat(plain(F.col(found), True), plain(weak, False))
     keyed = F.array_sort(F.transform(both, lambda x: F.struct(F.array_position(order, x["kind"]).alias("k"), x["start"].alias("s"), x.alias("x"))))
-    return docs.withColumn("_fixed_spans", fixed).withColumn(out_col, F.transform(keyed, lambda x: x["x"])).drop("_fixed_spans")
+    return docs.withColumn(found, fixed).withColumn(out_col, F.transform(keyed, lambda x: x["x"])).drop(found)
 
 
 def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Replace every span of ``text_col`` by its kind in angle brackets; null stays null, other columns stay as they are."""
-    found = find_personal_data(docs, text_col, "_spans")
-    spans = F.array_sort(F.transform("_spans", lambda x: F.struct(x["start"].alias("a"), x["end"].alias("b"), x["kind"].alias("kind"))))
+    name = _unused(docs, "spans")
+    found = find_personal_data(docs, text_col, name)
+    spans = F.array_sort(F.transform(name, lambda x: F.struct(x["start"].alias("a"), x["end"].alias("b"), x["kind"].alias("kind"))))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def add(acc, x):
@@ -179,7 +188,7 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     done = F.aggregate(spans, start, add)
     masked = F.concat(done["out"], F.substring(F.col(text_col), done["at"] + 1, F.length(text_col)))
-    return found.withColumn(text_col, F.when(F.size("_spans") > 0, masked).otherwise(F.col(text_col))).drop("_spans")
+    return found.withColumn(text_col, F.when(F.size(name) > 0, masked).otherwise(F.col(text_col))).drop(name)
 
 
 def span_text(spans: Column) -> Column:

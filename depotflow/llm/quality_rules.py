@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotflow.llm.text_arrays import Block, blocks, distinct, mix, span_hashes, words
+from depotflow.llm.text_arrays import Block, blocks, mix, span_hashes, words
 from depotflow.llm.weak_labels import ABSTAIN, fault_posteriors
 from depotflow.session import run_folder, write_and_read
 
@@ -64,8 +64,10 @@ def measure_block(block: Block) -> list[np.ndarray]:
     has_word = np.searchsorted(found.start, end) > np.searchsorted(found.start, start)
     start, end, text_of = start[has_word], end[has_word], text_of[has_word]
     n_lines = np.bincount(text_of, minlength=len(texts))
-    keys = distinct(mix(span_hashes(data, start, end)) & ~np.uint64(0xFFFFFF) | text_of.astype(np.uint64))
-    n_dup = n_lines - np.bincount((keys & np.uint64(0xFFFFFF)).astype(np.int64), minlength=len(texts))
+    lines = span_hashes(data, start, end)
+    order = np.lexsort((lines, text_of))
+    again = (lines[order][1:] == lines[order][:-1]) & (text_of[order][1:] == text_of[order][:-1])
+    n_dup = np.bincount(text_of[order][1:][again], minlength=len(texts))
 
     owner = np.repeat(texts, n_words)
     covered, h = np.zeros(len(owner), bool), found.hashes

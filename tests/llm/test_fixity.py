@@ -32,3 +32,9 @@ def test_records_of_a_crowded_offset_are_hashed_in_groups(spark, scratch_dir):
     assert [tuple(r) for r in differing_records(records, other, "at", ["body"]).collect()] == [(-1, "changed")]
     tree = hash_tree(records, "at", ["body"], 1, scratch_dir)
     assert [nodes.count() for nodes in tree] == [1, 1]
+
+
+def test_bytes_that_are_no_text_differ(spark):
+    first = spark.createDataFrame([(0, bytearray(b"\xff\x00")), (1, bytearray(b"same\xff"))], "offset long, payload binary")
+    second = spark.createDataFrame([(0, bytearray(b"\xfe\x00")), (1, bytearray(b"same\xff"))], "offset long, payload binary")
+    assert [tuple(r) for r in differing_records(first, second, "offset", ["payload"]).collect()] == [(0, "changed")]

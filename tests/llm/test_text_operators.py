@@ -1,5 +1,6 @@
 """Text operators on small rows made up for the tests: nulls, empty and repeated texts, clashing column names, empty tables."""
 
+import base64
 import math
 import os
 import random
@@ -267,3 +268,31 @@ def test_one_of_each_keeps_clashing_columns(spark):
     kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string, _kept string"))
     assert kept.columns == ["doc_id", "text", "_kept"]
     assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, {rows[0], rows[3], rows[5], rows[6]}))
+
+
+def test_two_vocabularies_in_one_process(spark, tmp_path):
+    """Pieces encoded with a larger vocabulary must not leak into a smaller one's ids."""
+    single = [bytes([k]) for k in range(256)]
+    files = []
+    for name, tokens in (("large", [*single, b"ab", b"cd", b"abcd"]), ("small", single)):
+        files.append(tmp_path / name)
+        files[-1].write_text("".join(f"{base64.b64encode(t).decode()} {k}\n" for k, t in enumerate(tokens)))
+    table = spark.createDataFrame([(1, "abcd abcd")], "doc_id long, text string").coalesce(1)
+    for encode in (byte_bpe.encode_texts, pack_texts):
+        for path in map(str, files):
+            row = encode(table, path).first()
+            assert (row["n_tokens"] if "n_tokens" in row else row["length"] - (encode is pack_texts)) == (3 if path.endswith("large") else 9)
+
+
+def test_masking_keeps_columns_with_the_names_it_uses(spark):
+    table = spark.createDataFrame([(1, "write to a.b@example.com", 7, 8, 9, 10)],
+                                  "doc_id long, text string, fixed_spans int, spans int, _spans int, _fixed_spans int")
+    masked = mask_personal_data(table)
+    row = masked.first()
+    assert masked.columns == table.columns and "example.com" not in row.text and tuple(row[2:]) == (7, 8, 9, 10)
+
+
+def test_repeated_lines_among_very_many(spark):
+    text = "\n".join(map(str, range(2_000_000)))
+    rows = spark.createDataFrame([(1, text), (2, "a\nb\n\n\na\na"), (3, "a\nb")], "doc_id long, text string")
+    assert {r.doc_id: r.n_dup_lines for r in rule_verdicts(rows).collect()} == {1: 0, 2: 2, 3: 0}
