@@ -34,7 +34,7 @@ from depotflow.sources import files
 END, START = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 FREQUENT = 1_000_000
 KNOWN_CLASSES = 6_000_000
-COUNTED_AT_ONCE, ROWS_AT_ONCE = 4_000_000, 100_000
+COUNTED_AT_ONCE, ROWS_AT_ONCE = 3_000_000, 100_000
 #: What an item adds to a text: to its base score, to its score, and to its number of known words.
 ADDS = ("base", "score", "known")
 CLASS_OF_FIRST = np.uint64(0xFFFFFFFF00000000)
@@ -97,8 +97,12 @@ def _count(batches: Iterator[pa.RecordBatch], pairs: bool) -> Iterator[pa.Record
         if batch is not None:
             found += [_pair(b, t) if pairs else t for t, b, _ in map(_tokens, blocks(batch.column(0)))]
         if found and (batch is None or sum(map(len, found)) >= COUNTED_AT_ONCE):
-            items, n = np.unique(np.concatenate(found), return_counts=True)
+            every = np.concatenate(found)
             found = []
+            every.sort()  # in place: np.unique would hold several copies
+            first = np.flatnonzero(np.concatenate(([True], every[1:] != every[:-1]))) if len(every) else np.zeros(0, np.int64)
+            items, n = every[first], np.diff(first, append=len(every))
+            del every, first
             for k in range(0, len(items), ROWS_AT_ONCE):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(items[k: k + ROWS_AT_ONCE].view(np.int64)), pa.array(n[k: k + ROWS_AT_ONCE])], names=["item", "n"])
