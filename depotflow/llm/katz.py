@@ -35,6 +35,8 @@ END, START = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 FREQUENT = 1_000_000
 KNOWN_CLASSES = 6_000_000
 COUNTED_AT_ONCE, ROWS_AT_ONCE = 3_000_000, 100_000
+#: Pairs lie in up to this many parts. Tasks that add up their counts get about ``PAIRS_A_TASK`` each, up to one task a part.
+PARTS, PAIRS_A_TASK = 1 << 15, 1_000_000
 #: What an item adds to a text: to its base score, to its score, and to its number of known words.
 ADDS = ("base", "score", "known")
 CLASS_OF_FIRST = np.uint64(0xFFFFFFFF00000000)
@@ -213,7 +215,7 @@ def katz_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     # Pairs lie together by first word, so few rows are left of each; those of very common words are spread.
     common = [r["class"] for r in classes.where(F.col("of") * 1000 > total).select("class").collect()]  # fewer than 1000
     part = F.when(first_class.isin(common), F.col("item")).otherwise(first_class) if common else first_class
-    pairs = count(training, partial(_count, pairs=True)).withColumn("part", F.pmod(F.xxhash64(part), F.lit(1 << 15)).cast("short")).repartition("part")
+    pairs = count(training, partial(_count, pairs=True)).withColumn("part", F.pmod(F.xxhash64(part), F.lit(PARTS)).cast("short")).repartition(min(PARTS, 1 + total // PAIRS_A_TASK), "part")
     pairs = write_and_read(pairs.groupBy("part", "item").agg(F.sum("n").alias("n")).select("item", "n"), f"{folder}/pairs")
     release_shuffles(spark)
 
