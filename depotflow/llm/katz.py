@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotflow.llm.ngram_join import filter_bits, merged_arrays, slot_of
+from depotflow.llm.ngram_join import slot_of
 from depotflow.llm.text_arrays import Block, blocks, words
 from depotflow.session import limit_batches, release_shuffles, run_folder, write_and_read
 from depotflow.sources import files
@@ -34,9 +34,11 @@ from depotflow.sources import files
 END, START = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 FREQUENT = 1_000_000
 KNOWN_CLASSES = 6_000_000
-COUNTED_AT_ONCE, ROWS_AT_ONCE = 3_000_000, 100_000
+COUNTED_AT_ONCE, ROWS_AT_ONCE = 1_000_000, 100_000
 #: Pairs lie in up to this many parts. Tasks that add up their counts get about ``PAIRS_A_TASK`` each, up to one task a part.
 PARTS, PAIRS_A_TASK = 1 << 15, 1_000_000
+#: Filters travel in slices of this many bytes.
+SLICE = 1 << 20
 #: What an item adds to a text: to its base score, to its score, and to its number of known words.
 ADDS = ("base", "score", "known")
 CLASS_OF_FIRST = np.uint64(0xFFFFFFFF00000000)
@@ -163,6 +165,30 @@ def _score(batches: Iterator[pa.RecordBatch], frequent, kept, n_bits: int, estim
                 pa.concat_arrays([own, pa.nulls(len(rest), own.type)])], names=["key", "item", "otherwise", "own"])
 
 
+def _slices(bits: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for first in range(0, len(bits), SLICE):
+        piece = bits[first: first + SLICE]
+        if piece.any():
+            yield pa.RecordBatch.from_arrays([pa.array([first // SLICE], pa.int32()), pa.array([piece.tobytes()])], names=["slice", "bits"])
+
+
+def _mark(batches: Iterator[pa.RecordBatch], n_bits: int) -> Iterator[pa.RecordBatch]:
+    """One task's part of a filter over the items in the first column."""
+    bits = np.zeros(n_bits >> 3, np.uint8)
+    for batch in batches:
+        np.bitwise_or.at(bits, *slot_of(batch.column(0).to_numpy(), n_bits))
+    yield from _slices(bits)
+
+
+def _merge(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """All tasks' parts of some slices of a filter in one."""
+    bits = np.zeros(size, np.uint8)  # what no slice touches takes no memory
+    for batch in batches:
+        for place, piece in zip(batch.column(0).to_pylist(), batch.column(1)):
+            bits[place * SLICE: (place + 1) * SLICE] |= np.frombuffer(piece.as_buffer(), np.uint8)
+    yield from _slices(bits)
+
+
 def _most_frequent(model: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The items above the lowest count that at most ``FREQUENT`` items reach, sorted, with what they add."""
     level = F.floor(F.log2("n") * 8)
@@ -201,8 +227,14 @@ def katz_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     count = partial(DataFrame.mapInArrow, schema="item long, n long")
 
     def filter_of(items: DataFrame, n_bits: int, name: str):
-        bits = items.select("item").coalesce(max(12, spark.sparkContext.defaultParallelism)).mapInArrow(partial(filter_bits, n_bits=n_bits), "bits binary")
-        return spark.sparkContext.broadcast(merged_arrays(write_and_read(bits, f"{folder}/{name}"), np.uint8, np.bitwise_or, n_bits >> 3))
+        """A broadcast filter that lets through all ``items``, and some others that joins drop later."""
+        schema, size = "slice int, bits binary", n_bits >> 3
+        tasks = max(12, spark.sparkContext.defaultParallelism)
+        marked = write_and_read(items.select("item").coalesce(tasks).mapInArrow(partial(_mark, n_bits=n_bits), schema), f"{folder}/{name}")
+        bits = np.zeros(size, np.uint8)
+        for row in marked.repartition("slice").mapInArrow(partial(_merge, size=size), schema).toLocalIterator():
+            bits[row["slice"] * SLICE: (row["slice"] + 1) * SLICE] = np.frombuffer(row["bits"], np.uint8)
+        return spark.sparkContext.broadcast(bits)
 
     single = write_and_read(count(training, partial(_count, pairs=False)).groupBy("item").agg(F.sum("n").alias("n")), f"{folder}/words")
     total, distinct, ends = single.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(
