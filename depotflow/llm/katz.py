@@ -34,11 +34,11 @@ from depotflow.sources import files
 END, START = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 FREQUENT = 1_000_000
 KNOWN_CLASSES = 6_000_000
-COUNTED_AT_ONCE, ROWS_AT_ONCE = 1_000_000, 100_000
+COUNTED_AT_ONCE, ROWS_AT_ONCE = 3_000_000, 100_000
 #: Pairs lie in up to this many parts. Tasks that add up their counts get about ``PAIRS_A_TASK`` each, up to one task a part.
 PARTS, PAIRS_A_TASK = 1 << 15, 1_000_000
-#: Filters travel in slices of this many bytes.
-SLICE = 1 << 20
+#: Filters travel in slices of this many bytes: Spark hands thousands of rows to a task at once.
+SLICE = 1 << 14
 #: What an item adds to a text: to its base score, to its score, and to its number of known words.
 ADDS = ("base", "score", "known")
 CLASS_OF_FIRST = np.uint64(0xFFFFFFFF00000000)
