@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from depotflow.operators.audit import column_account, link_audit
 from depotflow.operators.conform import ColumnSpec, TableSpec, ValidationError
 from depotflow.sources import jdbc
-from depotflow.sources.loads import FULL_REFRESH, JdbcTarget, load, load_without_transaction
+from depotflow.sources.loads import FULL_REFRESH, CatalogTarget, JdbcTarget, load, load_without_transaction
 
 SPEC = TableSpec((ColumnSpec("k", T.StringType(), max_chars=5), ColumnSpec("n", T.IntegerType())))
 
@@ -59,6 +59,26 @@ def test_load_without_transaction_can_be_repeated(spark):
     assert target.read().count() == 4
 
 
+def test_load_without_transaction_into_a_warehouse_table(spark):
+    whole = CatalogTarget(spark, f"whole_{uuid.uuid4().hex}", SPEC)
+    parts = CatalogTarget(spark, f"parts_{uuid.uuid4().hex}", SPEC, partition_by=("k",))
+    old = spark.createDataFrame([("a", 1), ("b'\\", 2), (None, 3)], "k string, n int")
+    new = spark.createDataFrame([(3, "b'\\"), (3, "b'\\"), (None, None)], "n int, k string")
+    for target in (whole, parts):
+        load_without_transaction(target, old, period=F.lit(True))
+        assert target.read().columns == ["k", "n"] and target.read().count() == 3
+    period = F.col("k").isNull() | (F.col("k") > "a")
+    parts.insert(new.limit(1))  # what a broken-off attempt left
+    for _ in range(2):
+        load_without_transaction(parts, new, period=period)
+        load_without_transaction(whole, new, period=F.lit(True))
+    assert sorted(map(str, map(tuple, parts.read().collect()))) == sorted(map(str, [("a", 1), ("b'\\", 3), ("b'\\", 3), (None, None)]))
+    assert whole.read().count() == 3
+    with pytest.raises(ValueError):
+        load_without_transaction(whole, new.where("n = 3"), period=F.col("n") == 3)
+    assert whole.read().count() == 3
+
+
 def test_rejected_load_leaves_no_new_table(spark):
     target = JdbcTarget(spark, database(), "t", SPEC)
     with pytest.raises(ValidationError):
