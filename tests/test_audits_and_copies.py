@@ -79,6 +79,20 @@ def test_load_without_transaction_into_a_warehouse_table(spark):
     assert whole.read().count() == 3
 
 
+def test_periods_of_a_warehouse_table_are_replaced(spark):
+    spec = TableSpec((ColumnSpec("ts", T.TimestampNTZType()), ColumnSpec("n", T.IntegerType())))
+    target = CatalogTarget(spark, f"history_{uuid.uuid4().hex}", spec, partition_by=("ts",))
+    months = ["2023-12-01 00:00:00", "2024-01-01 00:00:00", "2024-01-01 00:00:00.5", "3999-11-01 00:00:00"]
+    rows = spark.createDataFrame([(m, n) for m in months for n in (1, None)], "ts string, n int").withColumn("ts", F.col("ts").cast("timestamp_ntz"))
+    load_without_transaction(target, rows.withColumn("n", F.lit(0)), period=F.lit(True))
+    period = F.col("ts") > F.lit("2024-01-01 00:00:00").cast("timestamp_ntz")
+    for _ in range(2):
+        load_without_transaction(target, rows.where(period), period=period)
+    kept = [(m, 0) for m in months[:2] for _ in (1, 2)]
+    found = [tuple(r) for r in target.read().select(F.col("ts").cast("string"), "n").collect()]
+    assert sorted(map(str, found)) == sorted(map(str, kept + [(m, n) for m in months[2:] for n in (1, None)]))
+
+
 def test_rejected_load_leaves_no_new_table(spark):
     target = JdbcTarget(spark, database(), "t", SPEC)
     with pytest.raises(ValidationError):
