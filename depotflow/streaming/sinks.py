@@ -21,7 +21,7 @@ batch folders themselves are kept: retention is the owner's decision.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,11 +107,13 @@ def read_latest(spark: SparkSession, root: str, schema: T.StructType, keys: Sequ
     return _latest_rows(_read(spark, root, schema), keys).select(*schema.names)
 
 
-def compact(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str] | None = None) -> int | None:
+def compact(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str] | None = None,
+            keep: Callable[[DataFrame], DataFrame] | None = None) -> int | None:
     """Fold the log at ``root`` up to its newest committed batch into one snapshot; return that batch.
 
     With ``keys`` only the latest rows per key are kept (for logs read with
-    ``read_latest``); without, every row is (for ``read_appended``). Rows
+    ``read_latest``); without, every row is (for ``read_appended``), or those
+    that ``keep`` selects because readers will still need them. Rows
     keep their batch number, so later batches still override them. A
     compaction stopped halfway leaves no ``_SUCCESS`` marker and is ignored
     by readers; rerunning it rewrites the same folder. Returns ``None`` when
@@ -124,6 +126,8 @@ def compact(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence
     rows = _read(spark, root, schema).where(F.col(BATCH) <= F.lit(upto))
     if keys is not None:
         rows = _latest_rows(rows, keys)
+    if keep is not None:
+        rows = keep(rows)
     rows.write.mode("overwrite").parquet(f"{root}/{COMPACTED}/upto={upto}")
     return upto
 

@@ -20,15 +20,9 @@ as batches accumulate.
 
 from __future__ import annotations
 
-import json
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from depotflow.functions.columns import document_label
 from depotflow.functions.messages import answers, reply_failures
@@ -37,10 +31,6 @@ from depotflow.params import ReportParams
 from depotflow.sources.tables import SCHEMAS
 from depotflow.streaming.sinks import batch_log, compact, read_appended, read_latest, run_to_end
 
-# Python workers may not have this package installed: ship this module's
-# state function with the task instead of importing it there.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 INTAKE_TIME_SCHEMA = T.StructType([T.StructField("item_key", T.StringType()),
                                    T.StructField("intake_ts", T.TimestampNTZType())])
 BALANCE_SCHEMA = T.StructType([
@@ -169,66 +159,46 @@ def compact_reply_tables(spark: SparkSession, answers_root: str, failures_root:
 
 # ---- latest defect documents ------------------------------------------------------------------
 
-_STATE_SCHEMA = "latest_ts timestamp_ntz, candidates string"
-_CANDIDATE_COLS = ["doc_id", "number", "doc_ts", "posted", "batch_id", "serial"]
-_EMIT_SCHEMA = ("item_key string, operation string, doc_id string, number string, doc_ts timestamp_ntz, "
-                "batch_id string, serial string")
-_EMIT_KEYS = ["item_key", "operation"]
+_LINE_SCHEMA = T.StructType([
+    T.StructField("item_key", T.StringType()), T.StructField("operation", T.StringType()), T.StructField("doc_id", T.StringType()),
+    T.StructField("number", T.StringType()), T.StructField("doc_ts", T.TimestampNTZType()), T.StructField("posted", T.BooleanType()),
+    T.StructField("batch_id", T.StringType()), T.StructField("serial", T.StringType()),
+])
 
 
-def _latest_state(key, frames, state):
-    """Per (item, operation): keep the latest posted time after intake and the lines that can still win.
+def latest_document_updates(docs: DataFrame, lines: DataFrame, items: DataFrame, operations) -> DataFrame:
+    """Each line of a balance item with its header, once both have arrived, if the document is later than the item's intake.
 
-    Lines older than the current winner can never win again and are dropped;
-    newer unposted lines are kept, since a posted document at the same time
-    would make them ties. Whenever the key changes, its full winning set is
-    emitted again.
+    ``items`` is static ``item_key, intake_ts``. Lines of other items are
+    dropped before they wait for their header, so the kept state holds only
+    the lines that can count.
     """
-    item_key, operation = key
-    latest, cands = None, []
-    if state.exists:
-        latest_ts, blob = state.get
-        latest = pd.Timestamp(latest_ts) if latest_ts is not None else None
-        cands = json.loads(blob)
-        for c in cands:
-            c["doc_ts"] = pd.Timestamp(c["doc_ts"])
-    for pdf in frames:
-        after = pdf[pdf["doc_ts"] > pdf["intake_ts"]]
-        posted = after[after["posted"]]
-        if len(posted):
-            top = posted["doc_ts"].max()
-            latest = top if latest is None or top > latest else latest
-        cands.extend(after[_CANDIDATE_COLS].to_dict("records"))
-    if latest is not None:
-        cands = [c for c in cands if c["doc_ts"] >= latest]
-    state.update((latest.to_pydatetime() if latest is not None else None,
-                  json.dumps([{**c, "doc_ts": c["doc_ts"].isoformat(), "posted": bool(c["posted"])} for c in cands])))
-    if latest is None:
-        return
-    win = [c for c in cands if c["doc_ts"] == latest]
-    yield pd.DataFrame({
-        "item_key": [item_key] * len(win), "operation": [operation] * len(win),
-        "doc_id": [c["doc_id"] for c in win], "number": [c["number"] for c in win],
-        "doc_ts": [c["doc_ts"] for c in win], "batch_id": [c["batch_id"] for c in win],
-        "serial": [c["serial"] for c in win],
-    })
-
-
-def latest_document_updates(docs: DataFrame, lines: DataFrame, items: DataFrame, operations) -> DataFrame:
-    """Streaming per-(item, operation) winning lines; ``items`` is static ``item_key, intake_ts``."""
     d = docs.where(F.col("operation").isin(list(operations))).select(
         F.col("doc_id").alias("_hid"), "number", "doc_ts", "operation", "posted")
-    line_rows = lines.select("doc_id", "item_key", "batch_id", "serial")
-    paired = line_rows.join(d, line_rows["doc_id"] == d["_hid"], "inner").drop("_hid")
-    with_intake = paired.join(items, "item_key", "inner")
-    return (with_intake.groupBy("item_key", "operation")
-            .applyInPandasWithState(_latest_state, _EMIT_SCHEMA, _STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
+    line_rows = (lines.select("doc_id", "item_key", "batch_id", "serial")
+                 .join(items.where(F.col("intake_ts").isNotNull()).select("item_key", "intake_ts"), "item_key", "inner"))
+    return (line_rows.join(d, (line_rows["doc_id"] == d["_hid"]) & (d["doc_ts"] > line_rows["intake_ts"]), "inner")
+            .select(*_LINE_SCHEMA.names))
+
+
+def _with_latest_time(lines: DataFrame) -> DataFrame:
+    """Lines with ``_latest``, the time of the latest posted document of their item and operation (null: none yet)."""
+    keys = ["item_key", "operation"]
+    latest = lines.where("posted").groupBy(*keys).agg(F.max("doc_ts").alias("_latest"))
+    return lines.join(latest, keys, "left")
+
+
+def _not_overtaken(lines: DataFrame) -> DataFrame:
+    """The lines that are the latest or can still be, when a posted document of the same time arrives."""
+    return _with_latest_time(lines).where(F.col("_latest").isNull() | (F.col("doc_ts") >= F.col("_latest"))).select(*lines.columns)
 
 
 def run_latest_defect_documents(spark: SparkSession, docs_path: str, lines_path: str, items: DataFrame,
                                 operations, out_root: str, checkpoint: str, files_per_batch: int | None = 1) -> None:
-    """Process the documents and lines that have arrived and update the latest-documents view."""
+    """Process the documents and lines that have arrived and update the latest-documents view.
+
+    ``items`` is read again for every micro-batch and should be a written table.
+    """
     updates = latest_document_updates(_stream(spark, docs_path, "defect_docs", files_per_batch),
                                       _stream(spark, lines_path, "defect_lines", files_per_batch), items,
                                       operations)
@@ -236,14 +206,15 @@ def run_latest_defect_documents(spark: SparkSession, docs_path: str, lines_path:
 
 
 def read_latest_defect_documents(spark: SparkSession, out_root: str) -> DataFrame:
-    rows = read_latest(spark, out_root, T.StructType.fromDDL(_EMIT_SCHEMA), _EMIT_KEYS)
+    """Every line at the latest posted time of its item and operation, as of the last micro-batch."""
+    rows = _with_latest_time(read_appended(spark, out_root, _LINE_SCHEMA)).where(F.col("doc_ts") == F.col("_latest"))
     return rows.select("doc_id", document_label("number", "doc_ts").alias("doc_label"), "operation", "doc_ts",
                        "batch_id", "item_key", "serial")
 
 
 def compact_latest_defect_documents(spark: SparkSession, out_root: str) -> int | None:
-    """Fold the latest-documents view's batches into one snapshot (see ``sinks.compact``)."""
-    return compact(spark, out_root, T.StructType.fromDDL(_EMIT_SCHEMA), _EMIT_KEYS)
+    """Fold the latest-documents view's batches into one snapshot without overtaken lines (see ``sinks.compact``)."""
+    return compact(spark, out_root, _LINE_SCHEMA, keep=_not_overtaken)
 
 
 def balance_items(sources, params: ReportParams) -> DataFrame:
@@ -252,4 +223,3 @@ def balance_items(sources, params: ReportParams) -> DataFrame:
     items = current.select("item_key").where(F.col("item_key").isNotNull()).distinct()
     intake = stock.item_intake(sources.intake_lines, sources.intake_docs, params.intake_operation, items)
     return items.join(intake.select("item_key", "intake_ts"), "item_key", "left")
-

@@ -47,6 +47,25 @@ def test_latest_documents_follow_late_rows_and_restarts(spark, scratch_dir):
                                              "Работа с браком N3 от 07.03.2023 00:00:00"}
 
 
+def test_latest_documents_keep_only_lines_that_can_count(spark, scratch_dir):
+    docs_in, lines_in, out, ck = (os.path.join(scratch_dir, n) for n in ("docs", "lines", "out", "ck"))
+    items = spark.createDataFrame([("A", ts("2023-03-01 00:00:00")), ("B", None)], "item_key string, intake_ts timestamp_ntz")
+    days = {"d1": (5, True), "d2": (7, True), "d3": (9, False), "d4": (9, True)}
+
+    def step(*names):
+        arrive(spark, [(d, f"N{d}", ts(f"2023-03-0{days[d][0]} 00:00:00"), OP, days[d][1], ts("2023-04-01 00:00:00")) for d in names],
+               "defect_docs", docs_in)
+        arrive(spark, [(d, 1, item, "x", None) for d in names for item in ("A", "B", "other", None)], "defect_lines", lines_in)
+        views.run_latest_defect_documents(spark, docs_in, lines_in, items, [OP, SOG], out, ck)
+        views.compact_latest_defect_documents(spark, out)
+        return sorted(r.doc_id for r in views.read_latest_defect_documents(spark, out).collect())
+
+    assert step("d1", "d2", "d3") == ["d2"]
+    waiting = spark.read.format("statestore").option("joinSide", "left").load(ck)
+    assert waiting.count() == 3  # the lines of A
+    assert step("d4") == ["d3", "d4"]  # d3, not posted, ties with the posted d4
+
+
 def test_intake_times_survive_restart_without_doubling(spark, scratch_dir):
     lines_in, out, ck = (os.path.join(scratch_dir, n) for n in ("lines", "out", "ck"))
     headers = spark.createDataFrame(
