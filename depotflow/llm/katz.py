@@ -46,6 +46,14 @@ CLASS_OF_FIRST = np.uint64(0xFFFFFFFF00000000)
 LARGEST_DISCOUNTED, LARGE_KEEP = 5, 0.98
 
 
+def _search(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """``np.searchsorted`` for keys in any order. Sorted first, they meet a large table one part after the other, which is several times faster."""
+    order = np.argsort(keys)
+    places = np.empty(len(keys), np.int64)
+    places[order] = np.searchsorted(table, keys[order])
+    return places
+
+
 class Classes(NamedTuple):
     """Word classes in order: occurrences, number of words, and (in another broadcast) the log weight of words never seen after the class."""
 
@@ -55,7 +63,7 @@ class Classes(NamedTuple):
     weight: np.ndarray
 
     def find(self, keys: np.ndarray) -> np.ndarray:
-        return np.minimum(np.searchsorted(self.key, keys.astype(np.uint32)), len(self.key) - 1)
+        return np.minimum(_search(self.key, keys.astype(np.uint32)), len(self.key) - 1)
 
 
 class Estimates(NamedTuple):
@@ -94,12 +102,17 @@ def _pair(before: np.ndarray, token: np.ndarray) -> np.ndarray:
     return (before & CLASS_OF_FIRST) | (token >> np.uint64(32))
 
 
+def _pairs(texts: pa.Array) -> Iterator[np.ndarray]:
+    """All pairs of some texts, a block of texts at a time."""
+    return (_pair(before, token) for token, before, _ in map(_tokens, blocks(texts)))
+
+
 def _count(batches: Iterator[pa.RecordBatch], pairs: bool) -> Iterator[pa.RecordBatch]:
     """Words, or pairs, counted over every few million of them."""
     found: list[np.ndarray] = []
     for batch in chain(batches, [None]):
         if batch is not None:
-            found += [_pair(b, t) if pairs else t for t, b, _ in map(_tokens, blocks(batch.column(0)))]
+            found += _pairs(batch.column(0)) if pairs else [t for t, _, _ in map(_tokens, blocks(batch.column(0)))]
         if found and (batch is None or sum(map(len, found)) >= COUNTED_AT_ONCE):
             every = np.concatenate(found)
             found = []
@@ -144,7 +157,7 @@ def _score(batches: Iterator[pa.RecordBatch], frequent, kept, n_bits: int, estim
             n_texts = len(bounds) - 1
             text = np.repeat(np.arange(n_texts), np.diff(bounds))
             found, owner = np.concatenate((token, _pair(before, token))), np.concatenate((text, text))
-            at = np.minimum(np.searchsorted(items, found), max(len(items) - 1, 0))
+            at = np.minimum(_search(items, found), max(len(items) - 1, 0))
             hit = items[at] == found if len(items) else np.zeros(len(found), bool)
             sums = [np.bincount(owner[hit], weights=values[k][at[hit]], minlength=n_texts) for k in range(3)]
             byte, bit = slot_of(found, n_bits)
@@ -172,11 +185,16 @@ def _slices(bits: np.ndarray) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array([first // SLICE], pa.int32()), pa.array([piece.tobytes()])], names=["slice", "bits"])
 
 
-def _mark(batches: Iterator[pa.RecordBatch], n_bits: int) -> Iterator[pa.RecordBatch]:
-    """One task's part of a filter over the items in the first column."""
+def _mark(batches: Iterator[pa.RecordBatch], n_bits: int, texts: bool) -> Iterator[pa.RecordBatch]:
+    """One task's part of a filter over the items in the first column, or over the pairs of the texts there.
+
+    Counting the pairs in a step before this one would take a second Python process for each task, which then stays
+    and holds its own copy of all that later steps look up.
+    """
     bits = np.zeros(n_bits >> 3, np.uint8)
     for batch in batches:
-        np.bitwise_or.at(bits, *slot_of(batch.column(0).to_numpy(), n_bits))
+        for items in _pairs(batch.column(0)) if texts else [batch.column(0).to_numpy()]:
+            np.bitwise_or.at(bits, *slot_of(items, n_bits))
     yield from _slices(bits)
 
 
@@ -226,14 +244,15 @@ def katz_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     first_class, second_class = F.shiftrightunsigned("item", 32), F.col("item").bitwiseAND(F.lit((1 << 32) - 1))
     count = partial(DataFrame.mapInArrow, schema="item long, n long")
 
-    def filter_of(items: DataFrame, n_bits: int, name: str):
-        """A broadcast filter that lets through all ``items``, and some others that joins drop later."""
+    def filter_of(items: DataFrame, n_bits: int, name: str, texts: bool = False):
+        """A broadcast filter that lets through all ``items``, or all pairs of ``texts``, and some others that joins drop later."""
         schema, size = "slice int, bits binary", n_bits >> 3
         tasks = max(12, spark.sparkContext.defaultParallelism)
-        marked = write_and_read(items.select("item").coalesce(tasks).mapInArrow(partial(_mark, n_bits=n_bits), schema), f"{folder}/{name}")
+        marked = write_and_read(items.coalesce(tasks).mapInArrow(partial(_mark, n_bits=n_bits, texts=texts), schema), f"{folder}/{name}")
         bits = np.zeros(size, np.uint8)
         for row in marked.repartition("slice").mapInArrow(partial(_merge, size=size), schema).toLocalIterator():
             bits[row["slice"] * SLICE: (row["slice"] + 1) * SLICE] = np.frombuffer(row["bits"], np.uint8)
+        files.delete(spark, f"{folder}/{name}")
         return spark.sparkContext.broadcast(bits)
 
     single = write_and_read(count(training, partial(_count, pairs=False)).groupBy("item").agg(F.sum("n").alias("n")), f"{folder}/words")
@@ -242,7 +261,7 @@ def katz_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     room = float(total + distinct + 1)
     start = int(START) >> 32
     classes = single.groupBy(first_class.alias("class")).agg(F.sum("n").alias("of"), F.count("*").alias("size")).union(
-        spark.createDataFrame([(start, int(ends), 0)], "class long, of long, size long"))
+        spark.range(1).select(F.lit(start).cast("long"), F.lit(int(ends)).cast("long"), F.lit(0).cast("long")))
 
     # Pairs lie together by first word, so few rows are left of each; those of very common words are spread.
     common = [r["class"] for r in classes.where(F.col("of") * 1000 > total).select("class").collect()]  # fewer than 1000
@@ -285,7 +304,7 @@ def katz_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         del rows
         weights = spark.sparkContext.broadcast(weight)
         n_bits = _bits_for(total // 8)
-        asked = filter_of(count(texts.where("held_out").select("text"), partial(_count, pairs=True)), n_bits, "asked")
+        asked = filter_of(texts.where("held_out").select("text"), n_bits, "asked", texts=True)
         scored = pairs.mapInArrow(partial(_pair_scores, estimates=estimates, classes=known, weight=weights, asked=asked, n_bits=n_bits), "item long, n long, score double")
     else:
         scored = valued.join(left, "before").select("item", "n", (F.log10("p") - F.log10("q") - F.col("weight")).alias("score"))
@@ -300,7 +319,7 @@ def katz_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     n_bits = _bits_for(model.count())
     keyed = texts.select(F.xxhash64("id", "text").alias("key"), "text", (~F.col("held_out")).alias("learned"))
     found = keyed.mapInArrow(
-        partial(_score, frequent=spark.sparkContext.broadcast(_most_frequent(model)), kept=filter_of(model, n_bits, "model-filter"),
+        partial(_score, frequent=spark.sparkContext.broadcast(_most_frequent(model)), kept=filter_of(model.select("item"), n_bits, "model-filter"),
                 n_bits=n_bits, estimates=estimates, classes=known, weight=weights),
         "key long, item long, otherwise float, own struct<n_tokens double, base double, score double, known double>")
     # A text's own row has no item to look up: its key stands there, only to spread these rows.

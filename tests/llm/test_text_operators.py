@@ -14,6 +14,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+from depotflow import session
 from depotflow.llm import byte_bpe, fingerprints, katz, weak_labels
 from depotflow.llm.katz import katz_scores
 from depotflow.llm.language_id import fold_of, keep_known_languages, predict_language, train_language_model
@@ -262,6 +263,19 @@ def test_language_model_joins_words_that_do_not_fit_in_memory(spark, monkeypatch
     assert scores[0].keys() == scores[1].keys() and all(math.isclose(s, scores[1][k], rel_tol=1e-9) for k, s in scores[0].items())
 
 
+def test_language_model_takes_one_python_process_a_task(docs, monkeypatch):
+    """Steps in Python that follow each other without a shuffle run in as many processes at once, each with its own copy of the model."""
+    steps = []
+
+    def write_and_read(rows, path):
+        steps.append(rows._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow"))
+        return session.write_and_read(rows, path)
+
+    monkeypatch.setattr(katz, "write_and_read", write_and_read)
+    katz_scores(docs, F.col("doc_id") == 8)
+    assert max(steps) == 1
+
+
 def test_one_of_each_keeps_clashing_columns(spark):
     rows = [(1, "same words in both of these", "x"), (2, "same words in both of these", "y"), (2, "same words in both of these", "y"),
             (None, "no id", "z"), (None, "no id", "z"), (5, None, "w"), (5, "other", "w")]
